@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import anomalies, cohorts, customers, products, sales
+from ..operators import anomalies, cohorts, customers, products, quality, sales
 from ..operators.versions import current_customers as _current_customers
 from ..operators.versions import current_orders as _current_orders
 from ..operators.versions import current_products as _current_products
@@ -225,3 +225,68 @@ def demand_forecast_linear(spark: SparkSession, source_dir: str) -> DataFrame:
     from ..operators import forecast
     daily = daily_sales(spark, source_dir)
     return _stamped(forecast.demand_forecast(daily, (), model="linear_weekly"), "created_at")
+
+
+# --- checks and operational reports ----------------------------------------
+
+def key_format_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.key_format_check(raw_orders(spark, source_dir), _items(spark, source_dir),
+                                    raw_customers(spark, source_dir), raw_products(spark, source_dir))
+
+
+def order_totals_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.order_totals_check(_orders(spark, source_dir), _items(spark, source_dir))
+
+
+def orphan_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphan_lines(raw_orders(spark, source_dir), _orders(spark, source_dir), _items(spark, source_dir))
+
+
+def line_price_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.line_price_check(_items(spark, source_dir))
+
+
+def duplicate_order_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_order_report(raw_orders(spark, source_dir))
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.late_arrival_report(raw_orders(spark, source_dir))
+
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.null_profile({
+        "raw_orders": raw_orders(spark, source_dir), "raw_order_items": _items(spark, source_dir),
+        "raw_customers": raw_customers(spark, source_dir), "raw_products": raw_products(spark, source_dir)})
+
+
+def order_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.order_status_changes(raw_orders(spark, source_dir))
+
+
+def status_mix_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.status_mix_daily(_orders(spark, source_dir))
+
+
+def cancellation_rate_by_payment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.cancellation_rate_by_payment(_orders(spark, source_dir))
+
+
+def discount_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.discount_impact(_orders(spark, source_dir))
+
+
+def shipping_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.shipping_by_country(_orders(spark, source_dir))
+
+
+def hourly_order_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.hourly_order_profile(_orders(spark, source_dir))
+
+
+def order_calendar(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
+    return quality.order_calendar(_orders(spark, source_dir), as_of)
+
+
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.basket_size_distribution(_orders(spark, source_dir), _items(spark, source_dir))

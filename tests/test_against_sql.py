@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from retail_marts.operators import anomalies, cohorts, customers, products, sales, versions
+from retail_marts.operators import anomalies, cohorts, customers, forecast, products, quality, sales, versions
 from retail_marts.plans import jobs
 
 from .oracle import compare, duck
@@ -53,6 +53,21 @@ CASES = {
     "retention_matrix": (jobs.retention_matrix, cohorts.RETENTION_MATRIX_SQL),
     "daily_amount_stats": (jobs.daily_amount_stats, anomalies.DAILY_AMOUNT_STATS_SQL),
     "order_anomalies": (jobs.order_anomalies, anomalies.ORDER_ANOMALIES_SQL),
+    "key_format_check": (jobs.key_format_check, quality.KEY_FORMAT_CHECK_SQL),
+    "order_totals_check": (jobs.order_totals_check, quality.ORDER_TOTALS_CHECK_SQL),
+    "orphan_lines": (jobs.orphan_lines, quality.ORPHAN_LINES_SQL),
+    "line_price_check": (jobs.line_price_check, quality.LINE_PRICE_CHECK_SQL),
+    "duplicate_order_report": (jobs.duplicate_order_report, quality.DUPLICATE_ORDER_REPORT_SQL),
+    "late_arrival_report": (jobs.late_arrival_report, quality.LATE_ARRIVAL_REPORT_SQL),
+    "null_profile": (jobs.null_profile, quality.NULL_PROFILE_SQL),
+    "order_status_changes": (jobs.order_status_changes, quality.ORDER_STATUS_CHANGES_SQL),
+    "status_mix_daily": (jobs.status_mix_daily, quality.STATUS_MIX_DAILY_SQL),
+    "cancellation_rate_by_payment": (jobs.cancellation_rate_by_payment, quality.CANCELLATION_RATE_BY_PAYMENT_SQL),
+    "discount_impact": (jobs.discount_impact, quality.DISCOUNT_IMPACT_SQL),
+    "shipping_by_country": (jobs.shipping_by_country, quality.SHIPPING_BY_COUNTRY_SQL),
+    "hourly_order_profile": (jobs.hourly_order_profile, quality.HOURLY_ORDER_PROFILE_SQL),
+    "order_calendar": (jobs.order_calendar, quality.ORDER_CALENDAR_SQL),
+    "basket_size_distribution": (jobs.basket_size_distribution, quality.BASKET_SIZE_DISTRIBUTION_SQL),
 }
 
 
