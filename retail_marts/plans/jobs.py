@@ -290,3 +290,64 @@ def order_calendar(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFra
 
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.basket_size_distribution(_orders(spark, source_dir), _items(spark, source_dir))
+
+
+# --- baskets, approximate answers, per-series forecasts, churn -------------
+
+def product_pairs(spark: SparkSession, source_dir: str, min_orders: int = 5) -> DataFrame:
+    from ..operators import baskets
+    return baskets.product_pairs(_orders(spark, source_dir), _items(spark, source_dir), min_orders)
+
+
+def frequent_itemsets(spark: SparkSession, source_dir: str, min_support: float = 0.002) -> DataFrame:
+    from ..operators import baskets
+    return baskets.frequent_itemsets(_orders(spark, source_dir), _items(spark, source_dir), min_support)
+
+
+def approx_daily_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..operators import approx
+    return approx.approx_daily_customers(_orders(spark, source_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..operators import approx
+    return approx.approx_order_value_quantiles(_orders(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    from ..operators import approx
+    return approx.approx_top_products(_orders(spark, source_dir), _items(spark, source_dir), k)
+
+
+def demand_forecast_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """30-day gross line revenue forecast for every line category, one seasonal model each."""
+    from ..operators import forecast
+    daily = category_daily_sales(spark, source_dir)
+    return forecast.demand_forecast(daily, ["category"], model="seasonal", value="revenue")
+
+
+def country_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(country, date, revenue) of completed current orders with at least one line."""
+    return country_daily(_orders(spark, source_dir), _items(spark, source_dir))
+
+
+def country_daily(current: DataFrame, items: DataFrame) -> DataFrame:
+    from ..functions.dates import day
+    from ..functions.money import net_amount
+    from ..operators.versions import completed
+    o = completed(current).select("order_id", F.col("shipping_address_country").alias("country"),
+                                  day("order_date").alias("date"), net_amount().alias("net"))
+    o = o.join(items.select("order_id"), "order_id", "left_semi")
+    return o.groupBy("country", "date").agg(F.sum("net").cast("double").alias("revenue"))
+
+
+def demand_forecast_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """30-day net revenue forecast per shipping country with the line-plus-weekday model."""
+    from ..operators import forecast
+    return forecast.demand_forecast(country_daily_revenue(spark, source_dir), ["country"],
+                                    model="linear_weekly", value="revenue")
+
+
+def churn_probability(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
+    from ..operators import churn
+    return churn.churn_probability(_orders(spark, source_dir), _customers(spark, source_dir), as_of)
