@@ -56,28 +56,35 @@ def product_sales(monthly: DataFrame) -> DataFrame:
         F.sum(F.col("units").cast("decimal(38,0)") * F.col("units").cast("decimal(38,0)")).alias("_q"))
 
 
+def value_bucket(value: F.Column, per_doubling: int = 4) -> F.Column:
+    """A monotone bucket of a value on a signed log scale (equal values share a bucket).
+
+    Needs no pass over the data, and the number of buckets is bounded: about
+    `per_doubling` per power of two of the value's magnitude, so under 700
+    for any decimal(18,2) amount.
+    """
+    v = value.cast("double")
+    mag = F.floor(F.log2(F.abs(v) + 1) * per_doubling)
+    return (F.signum(v) * mag).cast("int")
+
+
 def descending_cumulative(df: DataFrame, value: str, out: str = "cum",
-                          partition_by: Sequence[str] = (), buckets: int = 64) -> DataFrame:
+                          partition_by: Sequence[str] = ()) -> DataFrame:
     """Adds `out` = sum of `value` over rows whose value is >= this row's (ties share).
 
     With `partition_by` the sum runs within each partition. Without it, a
     single global window would pull every row into one task, so the sum is
-    done in two phases: rows are bucketed by value ranges (monotone, so ties
-    share a bucket), the RANGE window runs within each bucket in parallel,
-    and each bucket adds the total of all higher buckets, a table of at most
-    `buckets` rows that is broadcast. The result is exact for any bucket
-    boundaries; they only balance the work.
+    done in two phases: rows are bucketed by a monotone function of the value
+    (so ties share a bucket), the RANGE window runs within each bucket in
+    parallel, and each bucket adds the total of all higher buckets, taken
+    from a table of bucket totals whose size the bucket function bounds, so
+    it is safe to broadcast. The result is exact for any monotone bucketing.
     """
     if partition_by:
         w = (Window.partitionBy(*partition_by).orderBy(F.col(value).desc())
              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
         return df.withColumn(out, F.sum(value).over(w))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(df.select(F.col(value).cast("double").alias("v")).approxQuantile("v", probs, 0.01)))
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + F.when(F.col(value).cast("double") > F.lit(b), 1).otherwise(0)
-    staged = df.withColumn("_bucket", bucket.cast("int"))
+    staged = df.withColumn("_bucket", value_bucket(F.col(value)))
     totals = staged.groupBy("_bucket").agg(F.sum(value).alias("_bt"))
     higher = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_bucket", F.coalesce(F.sum("_bt").over(higher), F.lit(0)).alias("_offset"))

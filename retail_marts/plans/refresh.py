@@ -13,6 +13,7 @@ customer snapshot is keyed by the run's as-of date, so rerunning a run
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +21,17 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date
 from ..operators import anomalies, cohorts, customers, forecast, products, sales
 from ..operators.versions import current_orders
-from ..session import storage_path
 from ..sources import warehouse
+from ..sources.loads import default_root
 from ..sources.raw import raw_order_items, raw_orders
-from ..sources.schemas import DWH_CUSTOMER_360
+from ..sources.schemas import DWH_CUSTOMER_360, RAW_ORDERS
 
 AS_OF = dt.date(2026, 1, 2)
 
 
-def _root(spark: SparkSession, root: str | None) -> str:
-    return root or storage_path(spark, "warehouse")
+def _root(spark: SparkSession, root: str | None, source_dir: str) -> str:
+    """The warehouse root: given, or a folder of the shared storage keyed by the source."""
+    return root or default_root(spark, source_dir)
 
 
 def _stamp(run_ts: dt.datetime | None) -> dt.datetime:
@@ -43,7 +45,7 @@ def _lit_ts(ts: dt.datetime):
 def daily_sales_refresh(spark: SparkSession, source_dir: str, root: str | None = None,
                         run_ts: dt.datetime | None = None) -> DataFrame:
     """Replace stg_daily_sales and return the stored rows."""
-    root = _root(spark, root)
+    root = _root(spark, root, source_dir)
     cur = current_orders(raw_orders(spark, source_dir))
     daily = sales.daily_sales(cur, raw_order_items(spark, source_dir))
     warehouse.replace(daily.withColumn("updated_at", _lit_ts(_stamp(run_ts))), root, "stg_daily_sales")
@@ -53,7 +55,7 @@ def daily_sales_refresh(spark: SparkSession, source_dir: str, root: str | None =
 def customer_360_refresh(spark: SparkSession, source_dir: str, as_of=AS_OF, root: str | None = None,
                          run_ts: dt.datetime | None = None) -> DataFrame:
     """Append this run's stamped customer snapshot and return it."""
-    root = _root(spark, root)
+    root = _root(spark, root, source_dir)
     as_of = as_date(as_of)
     rows = customers.customer_360(current_orders(raw_orders(spark, source_dir)), as_of)
     run_id = as_of.isoformat()
@@ -65,7 +67,7 @@ def customer_360_refresh(spark: SparkSession, source_dir: str, as_of=AS_OF, root
 
 def product_performance_refresh(spark: SparkSession, source_dir: str, root: str | None = None,
                                 run_ts: dt.datetime | None = None) -> DataFrame:
-    root = _root(spark, root)
+    root = _root(spark, root, source_dir)
     rows = products.product_performance(current_orders(raw_orders(spark, source_dir)),
                                         raw_order_items(spark, source_dir))
     warehouse.replace(rows.withColumn("updated_at", _lit_ts(_stamp(run_ts))), root, "dwh_product_performance")
@@ -74,7 +76,7 @@ def product_performance_refresh(spark: SparkSession, source_dir: str, root: str
 
 def cohort_retention_refresh(spark: SparkSession, source_dir: str, root: str | None = None,
                              run_ts: dt.datetime | None = None) -> DataFrame:
-    root = _root(spark, root)
+    root = _root(spark, root, source_dir)
     rows = cohorts.cohort_retention(current_orders(raw_orders(spark, source_dir)))
     warehouse.replace(rows.withColumn("updated_at", _lit_ts(_stamp(run_ts))), root, "cohort_retention")
     return warehouse.read_table(spark, root, "cohort_retention")
@@ -83,7 +85,7 @@ def cohort_retention_refresh(spark: SparkSession, source_dir: str, root: str | N
 def order_anomalies_refresh(spark: SparkSession, source_dir: str, as_of=AS_OF, threshold: float = 3.0,
                             days: int = 1, root: str | None = None,
                             run_ts: dt.datetime | None = None) -> DataFrame:
-    root = _root(spark, root)
+    root = _root(spark, root, source_dir)
     rows = anomalies.order_anomalies(current_orders(raw_orders(spark, source_dir)), as_of, threshold, days)
     warehouse.replace(rows.withColumn("detected_at", _lit_ts(_stamp(run_ts))), root, "dwh_order_anomalies")
     return warehouse.read_table(spark, root, "dwh_order_anomalies")
@@ -103,7 +105,7 @@ def _write_forecast(spark: SparkSession, daily: DataFrame, root: str, run_ts: dt
 def demand_forecast_refresh(spark: SparkSession, source_dir: str, root: str | None = None,
                             run_ts: dt.datetime | None = None) -> DataFrame:
     """Forecast 30 days of net revenue; keep the stored forecast on empty input."""
-    root = _root(spark, root)
+    root = _root(spark, root, source_dir)
     cur = current_orders(raw_orders(spark, source_dir))
     daily = sales.daily_sales(cur, raw_order_items(spark, source_dir))
     if not _write_forecast(spark, daily, root, _stamp(run_ts)) and not warehouse.path_exists(
@@ -115,13 +117,16 @@ def demand_forecast_refresh(spark: SparkSession, source_dir: str, root: str | No
 def refresh_marts(spark: SparkSession, source_dir: str, as_of=AS_OF, root: str | None = None,
                   run_ts: dt.datetime | None = None) -> DataFrame:
     """Rebuild all six marts for one as-of date and return (table_name, row_count)."""
-    root = _root(spark, root)
+    root = _root(spark, root, source_dir)
     as_of = as_date(as_of)
     stamp = _stamp(run_ts)
     warehouse.create_tables(spark, root)
-    orders = raw_orders(spark, source_dir)
     items = raw_order_items(spark, source_dir)
-    cur = current_orders(orders)
+    # one dedup shuffle for all five marts: stage the current orders in the
+    # shared folder (this also cuts the lineage the marts would each replay)
+    staged = os.path.join(root, "_stage", "current_orders")
+    current_orders(raw_orders(spark, source_dir)).write.mode("overwrite").parquet(staged)
+    cur = spark.read.schema(RAW_ORDERS).parquet(staged)
 
     daily = sales.daily_sales(cur, items)
     warehouse.replace(daily.withColumn("updated_at", _lit_ts(stamp)), root, "stg_daily_sales")
