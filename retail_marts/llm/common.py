@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +45,8 @@ def with_group_facts(rows: DataFrame, facts: DataFrame, key: str, size: str, tot
     cold = facts.where(F.col(size) * HOT_PARTS <= total)
     return rows.join(F.broadcast(hot), key).unionByName(
         rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(cold, key))
+
+
+def new_shared_folder(df: DataFrame, name: str) -> str:
+    """Path of a folder that does not exist yet, in the shared folder that spark.checkpoint.dir names."""
+    return f"{df.sparkSession.conf.get('spark.checkpoint.dir').rstrip('/')}/{name}-{uuid4()}"

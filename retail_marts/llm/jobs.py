@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from retail_marts.llm import bpe, exact_dedup, packing, quality_rules, simhash
+from retail_marts.llm import bpe, exact_dedup, packing, quality_rules, simhash, site_lines, suffix_dedup, toxicity, warc
+from retail_marts.llm.common import new_shared_folder
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -45,3 +47,29 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near duplicates it belongs to."""
     return simhash.near_groups(table(spark, source_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document repeats passages of earlier ones, and a digest of what stays."""
+    kept = suffix_dedup.repeated_passages(table(spark, source_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of every document, by a lexicon learned from labels that are not held out."""
+    docs = table(spark, source_dir, "documents")
+    return toxicity.toxicity_scores(docs, toxicity.learn_lexicon(docs, table(spark, source_dir, "labels")))
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes all pages to WARC archives and reports what reading them back gives."""
+    pages = table(spark, source_dir, "pages")
+    path = new_shared_folder(pages, "archives")
+    warc.write_archives(pages, path)
+    return warc.read_pages(spark, path).drop("payload")
+
+
+def page_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text of every page without the boilerplate lines of its site."""
+    return site_lines.without_boilerplate(table(spark, source_dir, "pages"))
