@@ -56,9 +56,10 @@ def best_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
         low = jumps[-1]
         high = low.select("tree", F.col("node").alias("up"), F.col("up").alias("next"),
                           F.col("score").alias("more"), F.col("hops").alias("further"))
-        jumps.append(stored(low.join(high, ["tree", "up"], "left").select(
-            "tree", "node", F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            (F.col("hops") + F.coalesce("further", F.lit(0))).alias("hops"))))
+        going = low.where("up IS NOT NULL").join(high, ["tree", "up"]).select(
+            "tree", "node", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"),
+            (F.col("hops") + F.col("further")).alias("hops"))
+        jumps.append(stored(low.where("up IS NULL").unionByName(going)))
     rank = Window.partitionBy("tree").orderBy(F.desc(F.col("score") / F.col("hops")), "node")
     members = (jumps[-1].join(leaves.select("tree", "node"), ["tree", "node"], "left_semi")
                .withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= keep)
