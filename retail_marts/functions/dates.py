@@ -45,21 +45,11 @@ def month_index(ts: str | Column) -> Column:
     return (F.year(c) * 12 + F.month(c)).cast("int")
 
 
-def months_between_starts(later: str | Column, earlier: str | Column) -> Column:
-    """Calendar month boundaries crossed from `earlier` to `later`."""
-    return month_index(later) - month_index(earlier)
-
-
 def weekday(ts: str | Column) -> Column:
     """0 for Monday through 6 for Sunday."""
     return F.weekday(F.to_date(col_(ts))).cast("int")
 
 
-def days_between(start: str | Column, end: str | Column) -> Column:
-    """Whole days from `start` to `end` (negative when end is earlier)."""
-    return F.datediff(F.to_date(col_(end)), F.to_date(col_(start)))
-
-
 def on_days(ts: str | Column, first: dt.date, last_exclusive: dt.date) -> Column:
     """Timestamp falls on a calendar day in [first, last_exclusive).
 

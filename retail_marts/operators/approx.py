@@ -47,9 +47,8 @@ def approx_order_value_quantiles(current: DataFrame, accuracy: int = QUANTILE_AC
 
 def approx_top_products(current: DataFrame, items: DataFrame, k: int = 20) -> DataFrame:
     """The k products with the most units sold, ranked by units then product_id."""
-    per_order = items.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("u"))
-    sold = per_order.join(completed(current).select("order_id"), "order_id", "left_semi")
-    units = sold.groupBy("product_id").agg(F.sum("u").cast("double").alias("est_units"))
+    sold = items.join(completed(current).select("order_id"), "order_id", "left_semi")
+    units = sold.groupBy("product_id").agg(F.sum("quantity").cast("double").alias("est_units"))
     top = units.orderBy(F.col("est_units").desc(), F.col("product_id").asc()).limit(k)
     w = Window.orderBy(F.col("est_units").desc(), F.col("product_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "product_id", "est_units")

@@ -29,8 +29,8 @@ MIN_SUPPORT = 0.002
 
 def baskets(current: DataFrame, items: DataFrame) -> DataFrame:
     """(order_id, product_id) distinct pairs for completed current orders."""
-    lines = items.select("order_id", "product_id").distinct()
-    return lines.join(completed(current).select("order_id"), "order_id", "left_semi")
+    lines = items.select("order_id", "product_id")
+    return lines.join(completed(current).select("order_id"), "order_id", "left_semi").distinct()
 
 
 def product_pairs(current: DataFrame, items: DataFrame, min_orders: int = MIN_PAIR_ORDERS) -> DataFrame:

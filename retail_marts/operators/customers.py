@@ -95,9 +95,8 @@ def customer_360(current: DataFrame, as_of=DEFAULT_AS_OF, favorite: DataFrame |
 def favorite_category(current: DataFrame, items: DataFrame) -> DataFrame:
     """Category with the highest gross line spend per customer; ties go to the smallest name."""
     orders = completed(current).where(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
-    per_order = items.groupBy("order_id", "category").agg(F.sum("total_price").alias("spend"))
-    spend = (per_order.join(orders, "order_id", "inner")
-             .groupBy("customer_id", "category").agg(money_total("spend").alias("spend")))
+    spend = (items.join(orders, "order_id")
+             .groupBy("customer_id", "category").agg(money_total("total_price").alias("spend")))
     best = spend.groupBy("customer_id").agg(
         F.min(F.struct((-F.col("spend")).alias("neg"), F.col("category").alias("cat"))).alias("b"))
     return best.select("customer_id", F.col("b.cat").alias("favorite_category"),

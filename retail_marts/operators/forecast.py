@@ -40,14 +40,6 @@ WEEKLY_ORDER = 3
 YEARLY_ORDER = 10
 
 
-def future_dates(series: DataFrame, keys: Sequence[str] = (), horizon: int = HORIZON,
-                 date: str = "date") -> DataFrame:
-    """The `horizon` days after each series' last observed day (series with >= 2 days)."""
-    bounds = series.groupBy(*keys).agg(F.max(date).alias("_last"), F.count("*").alias("_n"))
-    return bounds.where(F.col("_n") >= 2).select(
-        *keys, F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))).alias("forecast_date"))
-
-
 # --- seasonal model ---------------------------------------------------------
 
 def _design(d: np.ndarray, span: float) -> np.ndarray:

@@ -25,11 +25,11 @@ XYZ_CUTOFFS = (0.25, 0.50)
 
 def sold_lines(current: DataFrame, items: DataFrame) -> DataFrame:
     """(order_id, product_id, units, revenue, name, category, order_date) for completed current orders."""
-    per = items.groupBy("order_id", "product_id").agg(
-        F.sum("quantity").alias("units"), F.sum("total_price").alias("revenue"),
-        F.min("product_name").alias("product_name"), F.min("category").alias("category"))
     orders = completed(current).select("order_id", "order_date")
-    return per.join(orders, "order_id", "inner")
+    return items.join(orders, "order_id").groupBy("order_id", "product_id").agg(
+        F.sum("quantity").alias("units"), F.sum("total_price").alias("revenue"),
+        F.min("product_name").alias("product_name"), F.min("category").alias("category"),
+        F.min("order_date").alias("order_date"))
 
 
 def monthly_product_sales(current: DataFrame, items: DataFrame) -> DataFrame:
@@ -124,12 +124,6 @@ def product_performance(current: DataFrame, items: DataFrame, abc_cutoffs=ABC_CU
                     "abc_category", "xyz_category")
 
 
-def abc_classes(current: DataFrame, items: DataFrame) -> DataFrame:
-    """Product revenue with its ABC class."""
-    p = product_sales(_monthly(current, items))
-    return abc_classify(p).select("product_id", "total_revenue", "abc_category")
-
-
 def abc_xyz_matrix(performance: DataFrame) -> DataFrame:
     """Product count, revenue and revenue share per (ABC, XYZ) class pair."""
     g = performance.groupBy("abc_category", "xyz_category").agg(
@@ -141,20 +135,18 @@ def abc_xyz_matrix(performance: DataFrame) -> DataFrame:
 def abc_by_category(current: DataFrame, items: DataFrame, cutoffs=ABC_CUTOFFS) -> DataFrame:
     """ABC class of each product within each line category."""
     lines = items.select("order_id", "category", "product_id", "total_price")
-    per = lines.groupBy("order_id", "category", "product_id").agg(F.sum("total_price").alias("rev"))
     orders = completed(current).select("order_id")
-    rev = (per.join(orders, "order_id", "left_semi")
-           .groupBy("category", "product_id").agg(money_total("rev").alias("revenue")))
+    rev = (lines.join(orders, "order_id", "left_semi")
+           .groupBy("category", "product_id").agg(money_total("total_price").alias("revenue")))
     return abc_classify(rev, "revenue", cutoffs, partition_by=["category"]).select(
         "category", "product_id", "revenue", "abc_category")
 
 
 def _line_rollup(current: DataFrame, items: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Lines of completed current orders summed by `keys` (joined after a per-order pre-aggregate)."""
-    per = items.groupBy("order_id", *keys).agg(F.sum("quantity").alias("units"),
-                                                F.sum("total_price").alias("rev"))
+    """Lines of completed current orders summed by order and `keys`, on the exchange of the join."""
     orders = completed(current).select("order_id")
-    return per.join(orders, "order_id", "left_semi")
+    return items.join(orders, "order_id", "left_semi").groupBy("order_id", *keys).agg(
+        F.sum("quantity").alias("units"), F.sum("total_price").alias("rev"))
 
 
 def top_products_per_category(current: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:

@@ -22,19 +22,12 @@ from .versions import CURRENT_ORDERS_CTE, completed, with_ctes
 DEFAULT_AS_OF = dt.date(2026, 1, 2)
 
 # Business key formats (ASCII digits, exact case).
-ORDER_ID_PATTERN = r"^ORD[0-9]{8}[0-9]+$"
-CUSTOMER_ID_PATTERN = r"^CUST[0-9]+$"
-PRODUCT_ID_PATTERN = r"^PROD[0-9]{5,}$"
+ORDER_ID_PATTERN = r"^ORD[0-9]{8}[0-9]+\z"
+CUSTOMER_ID_PATTERN = r"^CUST[0-9]+\z"
+PRODUCT_ID_PATTERN = r"^PROD[0-9]{5,}\z"
 LATE_HOURS = 36
 
 
-def null_report(df: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Rows with at least one null column: the key columns and the null column names."""
-    names = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in df.columns])
-    failing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in df.columns])
-    return df.where(failing).select(*key_cols, names.alias("null_columns"))
-
-
 def _order_id_ok(c: F.Column) -> F.Column:
     embedded = F.substring(c, 4, 8)
     return c.rlike(ORDER_ID_PATTERN) & F.try_to_timestamp(embedded, F.lit("yyyyMMdd")).isNotNull()
@@ -211,11 +204,13 @@ def order_calendar(current: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def basket_size_distribution(current: DataFrame, items: DataFrame) -> DataFrame:
     """Completed orders by (line rows, distinct products), with share and net revenue."""
-    per_product = items.groupBy("order_id", "product_id").agg(F.count("*").alias("_n"))
-    per_order = per_product.groupBy("order_id").agg(F.sum("_n").cast("bigint").alias("line_rows"),
-                                                    F.count("*").cast("bigint").alias("distinct_products"))
     orders = completed(current).select("order_id", net_amount().alias("net"))
-    g = per_order.join(orders, "order_id", "inner").groupBy("line_rows", "distinct_products").agg(
+    per_product = items.join(orders, "order_id").groupBy("order_id", "product_id").agg(
+        F.count("*").alias("_n"), F.min("net").alias("net"))
+    per_order = per_product.groupBy("order_id").agg(F.sum("_n").cast("bigint").alias("line_rows"),
+                                                    F.count("*").cast("bigint").alias("distinct_products"),
+                                                    F.min("net").alias("net"))
+    g = per_order.groupBy("line_rows", "distinct_products").agg(
         F.count("*").alias("orders"), money_total("net").alias("revenue"))
     share = (F.col("orders") / F.sum("orders").over(Window.partitionBy())).cast("double")
     return g.select("line_rows", "distinct_products", "orders", share.alias("order_share"), "revenue")

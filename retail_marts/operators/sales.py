@@ -63,9 +63,8 @@ def category_daily_sales(current: DataFrame, items: DataFrame) -> DataFrame:
     """Orders, units and gross line revenue per (day, line category)."""
     orders = completed(current).select("order_id", day("order_date").alias("date"))
     lines = items.select("order_id", "category", "quantity", "total_price")
-    per_order = (lines.groupBy("order_id", "category")
-                 .agg(F.sum("quantity").alias("units"), F.sum("total_price").alias("revenue")))
-    joined = per_order.join(orders, "order_id", "inner")
+    joined = lines.join(orders, "order_id").groupBy("order_id", "category").agg(
+        F.min("date").alias("date"), F.sum("quantity").alias("units"), F.sum("total_price").alias("revenue"))
     return joined.groupBy("date", "category").agg(
         F.count("*").alias("orders"),
         F.sum("units").cast("bigint").alias("units"),

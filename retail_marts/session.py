@@ -8,7 +8,6 @@ sees (HDFS, S3, a shared mount), never a machine-local temporary folder.
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -45,11 +44,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        # a single-machine session has no shared storage to name; use a fresh
-        # folder of its own and record it so later jobs of the session reuse it
-        root = tempfile.mkdtemp(prefix="retail-marts-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return root

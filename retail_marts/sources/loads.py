@@ -27,6 +27,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from ..functions.dates import as_date, day, month_key
 from ..session import storage_path
@@ -35,9 +36,14 @@ from .raw import read_raw
 from .schemas import RAW_ORDERS
 
 
+# Merged order rows and their partition, which stays text even where all names are digits.
+STATE = StructType([*RAW_ORDERS.fields, StructField("_part", StringType())])
+
+
 def source_key(source_dir: str) -> str:
     """Short stable name for a source folder, so state of different sources never mixes."""
-    return hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    place = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]
 
 
 def default_root(spark: SparkSession, source_dir: str, area: str = "warehouse") -> str:
@@ -113,18 +119,30 @@ def load_order_history(spark: SparkSession, source_dir: str, start="2025-01-01",
     good.write.mode("overwrite").options(**dynamic).partitionBy("order_day").parquet(os.path.join(root, "orders"))
     bad.write.mode("overwrite").options(**dynamic).partitionBy("order_day").parquet(
         os.path.join(root, "quarantine", "orders"))
-    loaded_orders = spark.read.parquet(os.path.join(root, "orders")).where(
+    by_day = StructType([*RAW_ORDERS.fields, StructField("order_day", DateType())])
+    _empty_days(spark, os.path.join(root, "orders"), in_range.where(ok), start, end)
+    loaded_orders = spark.read.schema(by_day).parquet(os.path.join(root, "orders")).where(
         F.col("order_day").between(F.lit(start), F.lit(end)))
     order_days = loaded_orders.groupBy("order_id").agg(F.min("order_day").alias("order_day"))
     lines = items.where(_valid(items)).join(order_days, "order_id", "inner")
     lines, line_obs = _count_on_write(lines.repartitionByRange("order_day", "order_id"), f"lines-{uuid.uuid4().hex}")
     lines.write.mode("overwrite").options(**dynamic).partitionBy("order_day").parquet(
         os.path.join(root, "order_items"))
+    _empty_days(spark, os.path.join(root, "quarantine", "orders"), in_range.where(~ok), start, end)
+    _empty_days(spark, os.path.join(root, "order_items"), lines, start, end)
     return spark.createDataFrame(
         [(start, end, _rows(good_obs), _rows(line_obs), _rows(bad_obs))],
         "start_date date, end_date date, orders_loaded bigint, items_loaded bigint, orders_rejected bigint")
 
 
+def _empty_days(spark: SparkSession, path: str, rows: DataFrame, start: dt.date, end: dt.date) -> None:
+    """Empty the stored days of the range for which `rows` has none; at most one folder per calendar day."""
+    fresh = {str(r[0]) for r in rows.select("order_day").distinct().collect()}
+    for name in warehouse.partition_values(spark, path, "order_day"):
+        if str(start) <= name <= str(end) and name not in fresh:
+            warehouse.write_partition(rows.drop("order_day").limit(0), path, "order_day", name)
+
+
 def _checkpoint(spark: SparkSession, log: str):
     if not warehouse.path_exists(spark, log):
         return None
@@ -132,6 +150,11 @@ def _checkpoint(spark: SparkSession, log: str):
     return row["c"] if row else None
 
 
+def batch_name(since: dt.datetime | None) -> str:
+    """Name of the partition with the rows loaded after checkpoint `since`, to the microsecond."""
+    return since.strftime("%Y%m%dT%H%M%S_%f") if since is not None else "start"
+
+
 def incremental_order_load(spark: SparkSession, source_dir: str, cutoff: dt.datetime | None = None,
                            root: str | None = None) -> DataFrame:
     """Append raw_orders rows with created_at in (checkpoint, cutoff] and return the loaded table.
@@ -150,13 +173,11 @@ def incremental_order_load(spark: SparkSession, source_dir: str, cutoff: dt.date
         rows = raw.where(F.col("created_at") <= F.lit(cutoff).cast("timestamp_ntz"))
         if since is not None:
             rows = rows.where(F.col("created_at") > F.lit(since).cast("timestamp_ntz"))
-        tag = since.strftime("%Y%m%dT%H%M%S") if since is not None else "start"
-        (rows.withColumn("batch_from", F.lit(tag)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_from").parquet(data))
+        warehouse.write_partition(rows, data, "batch_from", batch_name(since))
         spark.createDataFrame([(cutoff,)], "cutoff timestamp_ntz").write.mode("append").parquet(log)
     if not warehouse.path_exists(spark, data):
         return spark.createDataFrame([], RAW_ORDERS)
-    return spark.read.parquet(data).select(*RAW_ORDERS.fieldNames())
+    return spark.read.schema(RAW_ORDERS).parquet(data).select(*RAW_ORDERS.fieldNames())
 
 
 def state_partition(order_id: F.Column, buckets: int = 64) -> F.Column:
@@ -189,12 +210,12 @@ def merge_latest(spark: SparkSession, batch: DataFrame, state_path: str, staging
         return
     combined = staged
     if warehouse.path_exists(spark, state_path):
-        old = spark.read.parquet(state_path).where(F.col("_part").isin(parts)).select(*cols, "_part")
+        old = spark.read.schema(STATE).parquet(state_path).where(F.col("_part").isin(parts)).select(*cols, "_part")
         combined = old.unionByName(staged)
     reduced = latest_rows(combined)
     staging = os.path.join(staging_root, f"merge-{uuid.uuid4().hex}")
     reduced.write.mode("overwrite").partitionBy("_part").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (spark.read.schema(STATE).parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_part").parquet(state_path))
     _remove_own(spark, staging)
 
@@ -211,7 +232,7 @@ def current_from_state(spark: SparkSession, state_path: str) -> DataFrame:
     cols = RAW_ORDERS.fieldNames()
     if not warehouse.path_exists(spark, state_path):
         return spark.createDataFrame([], RAW_ORDERS)
-    s = spark.read.parquet(state_path)
+    s = spark.read.schema(STATE).parquet(state_path)
     n = F.count("*").over(Window.partitionBy("order_id"))
     return s.withColumn("_n", n).where(F.col("_n") == 1).select(*cols)
 
@@ -238,12 +259,13 @@ def partitioned_order_write(spark: SparkSession, source_dir: str, root: str | No
                             months: list[int] | None = None) -> DataFrame:
     """Write raw_orders partitioned by order_month, sorted by (order_date, order_id); read it back.
 
-    With `months`, only those months are rewritten and the others are kept.
+    With `months`, only those months are rewritten and the others are kept;
+    without, the table is rewritten whole and months gone from the source go.
     """
     root = root or default_root(spark, source_dir)
     path = os.path.join(root, "orders_by_month")
     rows = read_raw(spark, source_dir, "raw_orders").withColumn("order_month", month_key("order_date"))
     if months:
         rows = rows.where(F.col("order_month").isin(list(months)))
-    warehouse.write_clustered(rows, path, "order_month", ["order_date", "order_id"])
+    warehouse.write_clustered(rows, path, "order_month", ["order_date", "order_id"], replace_partitions=bool(months))
     return spark.read.parquet(path).select(*RAW_ORDERS.fieldNames(), F.col("order_month").cast("int"))

@@ -17,15 +17,18 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from .schemas import ALL_TABLES
 
 
+# Tables that keep one partition per run.
+SNAPSHOT_TABLES = ("dwh_customer_360",)
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
@@ -41,10 +44,6 @@ def null_columns(df: DataFrame, columns: Sequence[str] | None = None) -> F.Colum
     return F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in cols])
 
 
-def any_null(columns: Sequence[str]) -> F.Column:
-    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
-
-
 def create_tables(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> list[str]:
     """Create each missing table as an empty typed Parquet folder; existing ones are kept."""
     made = []
@@ -56,22 +55,11 @@ def create_tables(spark: SparkSession, root: str, names: Sequence[str] | None =
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Scan a stored table with its declared schema (partition columns are discovered)."""
-    path = table_path(root, name)
-    declared = schema or ALL_TABLES.get(name)
-    reader = spark.read
-    if declared is not None and not _has_partitions(spark, path):
-        reader = reader.schema(declared)
-    return reader.parquet(path)
-
-
-def _has_partitions(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return False
-    return any("=" in s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
+    """Scan a stored table with its declared schema; snapshot tables add the column run_id."""
+    declared = schema or ALL_TABLES[name]
+    if name in SNAPSHOT_TABLES:
+        declared = StructType([*declared.fields, StructField("run_id", StringType())])
+    return spark.read.schema(declared).parquet(table_path(root, name))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -80,6 +68,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the partition folders of a stored table."""
+    if not path_exists(spark, path):
+        return []
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listed = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(jpath)
+    names = [status.getPath().getName() for status in listed if status.isDirectory()]
+    return sorted(n.removeprefix(f"{column}=") for n in names if n.startswith(f"{column}="))
+
+
 def append(df: DataFrame, root: str, name: str, schema: StructType | None = None) -> None:
     """Bulk-append rows, bound by name and cast to the table's types."""
     conform(df, schema or ALL_TABLES[name]).write.mode("append").parquet(table_path(root, name))
@@ -93,9 +91,13 @@ def replace(df: DataFrame, root: str, name: str, schema: StructType | None = Non
 
 def append_snapshot(df: DataFrame, root: str, name: str, run_id: str, schema: StructType | None = None) -> None:
     """Add one run's rows under `run_id=<run_id>`; a rerun replaces only that run."""
-    rows = conform(df, schema or ALL_TABLES[name]).withColumn("run_id", F.lit(run_id))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(table_path(root, name)))
+    write_partition(conform(df, schema or ALL_TABLES[name]), table_path(root, name), "run_id", run_id)
+
+
+def write_partition(df: DataFrame, path: str, column: str, value: object) -> None:
+    """Replace one partition whole. Without rows it is emptied, which a dynamic overwrite would not do."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .parquet(os.path.join(path, f"{column}={value}")))
 
 
 def write_clustered(df: DataFrame, path: str, partition_col: str, sort_keys: Sequence[str],

@@ -31,6 +31,8 @@ from .feeds import latest_version_dir, order_feed, run_until_caught_up
 
 LATENESS_HOURS = 48
 COLUMNS = RAW_ORDERS.fieldNames()
+PROGRESS = "mark timestamp_ntz, closed timestamp_ntz"
+METRICS = "timestamp timestamp_ntz, metric_name string, metric_value double, dimension string"
 
 
 def _root(spark: SparkSession, source_dir: str, name: str, root: str | None) -> str:
@@ -41,7 +43,8 @@ def _root(spark: SparkSession, source_dir: str, name: str, root: str | None) ->
 
 def row_digest(columns: list[str]) -> F.Column:
     """SHA-256 of the row as JSON with nulls kept, so rows differing only by a null differ."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"}), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), {
+        "ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}), 256))
 
 
 def dedup_rows(feed: DataFrame) -> DataFrame:
@@ -78,8 +81,10 @@ def streaming_daily_sales(spark: SparkSession, source_dir: str, root: str | None
         before = loads.current_from_state(spark, state).join(ids, "order_id", "left_semi")
         # the days the batch's orders sat on before the merge, stored before the state is rewritten
         marker = os.path.join(staging, f"touched-{batch_id:012d}")
-        before.select(day("order_date").alias("date")).distinct().write.mode("overwrite").parquet(marker)
-        touched_before = spark.read.parquet(marker)
+        if not warehouse.path_exists(spark, os.path.join(marker, "_SUCCESS")):
+            # complete means that the merge may have run: a redone batch keeps the days as they were before it
+            before.select(day("order_date").alias("date")).distinct().write.mode("overwrite").parquet(marker)
+        touched_before = spark.read.schema("date date").parquet(marker)
         loads.merge_latest(spark, batch, state, staging)
         current = loads.current_from_state(spark, state)
         touched_after = current.join(ids, "order_id", "left_semi").select(day("order_date").alias("date"))
@@ -127,15 +132,13 @@ def realtime_metrics_stream(spark: SparkSession, source_dir: str, root: str | No
     root = _root(spark, source_dir, "realtime_metrics", root)
     kept_path, out_path, progress = (os.path.join(root, p) for p in ("kept", "metrics", "progress"))
     lateness = dt.timedelta(hours=lateness_hours)
-    dynamic = {"partitionOverwriteMode": "dynamic"}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        (kept_rows(batch, lateness_hours).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .options(**dynamic).partitionBy("batch").parquet(kept_path))
+        warehouse.write_partition(kept_rows(batch, lateness_hours), kept_path, "batch", batch_id)
         mark = batch.agg(F.max("created_at")).first()[0]
         prev_mark, prev_closed = None, None
         if warehouse.path_exists(spark, progress):
-            p = spark.read.parquet(progress).where(F.col("batch") < batch_id).agg(
+            p = spark.read.schema(PROGRESS + ", batch long").parquet(progress).where(F.col("batch") < batch_id).agg(
                 F.max("mark"), F.max("closed")).first()
             prev_mark, prev_closed = p[0], p[1]
         if mark is None or (prev_mark is not None and prev_mark > mark):
@@ -145,24 +148,21 @@ def realtime_metrics_stream(spark: SparkSession, source_dir: str, root: str | No
             edge = mark - lateness
             closed = edge.replace(minute=0, second=0, microsecond=0)
         if closed is not None and (prev_closed is None or closed > prev_closed):
-            kept = spark.read.parquet(kept_path).select(*COLUMNS)
+            kept = spark.read.schema(RAW_ORDERS).parquet(kept_path).select(*COLUMNS)
             in_window = F.col("order_date") < F.lit(closed).cast("timestamp_ntz")
             if prev_closed is not None:
                 in_window = in_window & (F.col("order_date") >= F.lit(prev_closed).cast("timestamp_ntz"))
             ids = kept.where(in_window).select("order_id").distinct()
             current = latest_version(kept.join(ids, "order_id", "left_semi"), "order_id").where(in_window)
-            (hourly_metrics(current).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-             .options(**dynamic).partitionBy("batch").parquet(out_path))
-        (spark.createDataFrame([(batch_id, mark, closed or prev_closed)],
-                               "batch long, mark timestamp_ntz, closed timestamp_ntz")
-         .write.mode("overwrite").options(**dynamic).partitionBy("batch").parquet(progress))
+            warehouse.write_partition(hourly_metrics(current), out_path, "batch", batch_id)
+        warehouse.write_partition(spark.createDataFrame([(mark, closed or prev_closed)], PROGRESS), progress,
+                                  "batch", batch_id)
 
     run_until_caught_up(order_feed(spark, source_dir).writeStream.foreachBatch(apply),
                         os.path.join(root, "_checkpoint"))
     if not warehouse.path_exists(spark, out_path):
-        return spark.createDataFrame([], "timestamp timestamp_ntz, metric_name string, metric_value double, "
-                                         "dimension string")
-    return spark.read.parquet(out_path).select("timestamp", "metric_name", "metric_value", "dimension")
+        return spark.createDataFrame([], METRICS)
+    return spark.read.schema(METRICS).parquet(out_path).select("timestamp", "metric_name", "metric_value", "dimension")
 
 
 # Reference SQL (DuckDB).
