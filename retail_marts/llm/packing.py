@@ -44,7 +44,7 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) > MAX_REMEMBERED:
             self.clear()
-        lower = word.lower()
+        lower = "".join(map(str.lower, word))  # letter by letter, as the tokenizer does
         if word[-1:] in (".", ",") and word[:-1].isalpha():
             found = self[word[:-1]] + self[word[-1]]
         elif word != lower and word.isalpha() and lower.isalpha():
