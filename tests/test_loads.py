@@ -65,8 +65,7 @@ def test_incremental_load_survives_a_stop(spark, odd_dir, scratch_dir):
     # a run that wrote its rows but stopped before moving the checkpoint is simply redone
     data = os.path.join(scratch_dir, "orders")
     rows = raw.where((F.col("created_at") > F.lit(mid)) & (F.col("created_at") <= F.lit(stamps[-1])))
-    (rows.withColumn("batch_from", F.lit(mid.strftime("%Y%m%dT%H%M%S"))).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_from").parquet(data))
+    warehouse.write_partition(rows, data, "batch_from", loads.batch_name(mid))
     out = loads.incremental_order_load(spark, odd_dir, None, scratch_dir)
     assert _multiset(out) == _multiset(raw)
     assert _multiset(loads.incremental_order_load(spark, odd_dir, None, scratch_dir)) == _multiset(raw)
