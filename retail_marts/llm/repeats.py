@@ -64,10 +64,10 @@ class Fragments(NamedTuple):
 def find_fragments(text: np.ndarray, ends: np.ndarray, size: int) -> Fragments:
     """Fragments of a block, for the `ends` of its documents. No window crosses an end."""
     starts = np.concatenate(([0], ends[:-1]))
-    change = np.zeros(len(text) + 1, np.int32)
+    change = np.zeros(len(text) + 1, np.int8)  # may wrap where many empty documents begin, but sums to 0 or 1
     np.add.at(change, starts, 1)
     np.add.at(change, np.maximum(starts, ends - size + 1), -1)
-    whole = np.cumsum(change[:-1], dtype=np.int32) > 0
+    whole = np.cumsum(change[:-1], dtype=np.int8) > 0
     reach, found = size - GRAM, []
     for at in range(0, len(text) - size + 1, SLICE):
         hashes = gram_hashes(text[at:at + SLICE + size - 1])

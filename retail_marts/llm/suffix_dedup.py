@@ -32,7 +32,7 @@ from retail_marts.llm.common import stored
 from retail_marts.llm.repeats import GRAM, Fragments, find_fragments, fragment_codes, fragment_rows, maximal_repeats
 
 REPEAT_BYTES = 50
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 12_000_000
 BUCKET_BYTES = 24_000_000
 
 BLOCK_SCHEMA = "block long, doc_ids binary, ends binary, text binary, n_bytes long"

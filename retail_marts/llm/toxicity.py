@@ -26,7 +26,7 @@ MISSPELLED_FROM = 5      # shorter words are too close to harmless ones
 WINDOW = 6               # words on either side of a term
 QUOTED, MISSPELLED, MISSPELLED_ALONE = 0.3, 0.75, 0.15
 QUOTES = "\"“”„«»"
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 100_000
 
 
 @dataclass(frozen=True)
