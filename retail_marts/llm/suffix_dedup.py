@@ -104,16 +104,14 @@ class Block:
     def anchors(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each bucket: its different anchors, whether several documents here have them, and its fragments."""
         order = np.argsort(self.bucket, kind="stable")
-        borders = np.searchsorted(self.bucket[order], np.arange(self.buckets + 1))
-        for bucket in range(self.buckets):
-            own = order[borders[bucket]:borders[bucket + 1]]
-            if len(own):
-                different, which = np.unique(self.found.hash[own], return_inverse=True)
-                document = self.documents(self.found.anchor[own])
-                low, high = np.full(len(different), len(self.ends)), np.full(len(different), -1)
-                np.minimum.at(low, which, document)
-                np.maximum.at(high, which, document)
-                yield bucket, different, low != high, own
+        used, begins = np.unique(self.bucket[order], return_index=True)
+        for bucket, own in zip(used.tolist(), np.split(order, begins[1:])):
+            different, which = np.unique(self.found.hash[own], return_inverse=True)
+            document = self.documents(self.found.anchor[own])
+            low, high = np.full(len(different), len(self.ends)), np.full(len(different), -1)
+            np.minimum.at(low, which, document)
+            np.maximum.at(high, which, document)
+            yield bucket, different, low != high, own
 
     def shared(self, answers: dict[int, bytes]) -> Iterator[tuple[int, np.ndarray, tuple]]:
         """For each bucket: the fragments around shared anchors, and each different one with its lowest doc_id."""
