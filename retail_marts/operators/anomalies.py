@@ -47,6 +47,17 @@ def daily_amount_stats(current: DataFrame) -> DataFrame:
                     std.alias("stddev_amount"), max_z.alias("max_abs_z"))
 
 
+def orders_near(raw_orders: DataFrame, as_of=DEFAULT_AS_OF, days: int = 1) -> DataFrame:
+    """All versions of the orders that any version dates to the `days` days before `as_of`.
+
+    The current version of an order can only lie in the window if one of its
+    rows does, so the rest of the history need not be shuffled.
+    """
+    as_of = as_date(as_of)
+    near = raw_orders.where(on_days("order_date", as_of - dt.timedelta(days=days), as_of)).select("order_id").distinct()
+    return raw_orders.join(near, "order_id", "left_semi")
+
+
 def order_anomalies(current: DataFrame, as_of=DEFAULT_AS_OF, threshold: float = 3.0, days: int = 1) -> DataFrame:
     """Completed orders more than `threshold` deviations from their own day's mean.
 

@@ -21,6 +21,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stored
 from .versions import CURRENT_ORDERS_CTE, completed, with_ctes
 
 MIN_PAIR_ORDERS = 5
@@ -63,7 +64,7 @@ def frequent_itemsets(current: DataFrame, items: DataFrame, min_support: float =
                       partitions: int | None = None) -> DataFrame:
     """Product sets contained in at least min_support x N baskets (every subset included)."""
     b = baskets(current, items)
-    sets = b.groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
+    sets = stored(b.groupBy("order_id").agg(F.collect_set("product_id").alias("items")))
     n = sets.count()
     if n == 0:
         return sets.select(F.col("items"), F.lit(0).cast("bigint").alias("freq"),

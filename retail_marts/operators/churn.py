@@ -25,20 +25,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, day
+from ..session import stored
 from .customers import buyer_orders
+from .versions import latest_version
 
 HORIZON_DAYS = 90
 FEATURES = ("recency_days", "log_orders", "log_spend", "tenure_days", "premium")
 
 
-def churn_features(current: DataFrame, customers_current: DataFrame, as_of) -> DataFrame:
-    """Per-customer features from completed orders dated before `as_of`."""
+def churn_features(current: DataFrame, customer_versions: DataFrame, as_of) -> DataFrame:
+    """Per-customer features from completed orders dated before `as_of`.
+
+    The premium flag is that of the customer record in force on `as_of`, so a
+    past date never sees what was learned later.
+    """
     as_of = as_date(as_of)
     o = buyer_orders(current).where(day("order_date") < F.lit(as_of))
     g = o.groupBy("customer_id").agg(
         F.max(day("order_date")).alias("_last"), F.min(day("order_date")).alias("_first"),
         F.count("*").alias("orders"), F.sum("net_amount").alias("spend"))
-    flags = customers_current.select("customer_id", F.col("is_premium"))
+    known = customer_versions.where(day("created_at") <= F.lit(as_of))
+    flags = latest_version(known, "customer_id").select("customer_id", "is_premium")
     g = g.join(flags, "customer_id", "left")
     return g.select(
         "customer_id", "orders", F.col("spend").cast("decimal(18,2)").alias("spend"),
@@ -49,10 +56,10 @@ def churn_features(current: DataFrame, customers_current: DataFrame, as_of) -> D
         F.coalesce(F.col("is_premium").cast("double"), F.lit(0.0)).alias("premium"))
 
 
-def churn_labels(current: DataFrame, customers_current: DataFrame, cutoff, horizon: int = HORIZON_DAYS) -> DataFrame:
+def churn_labels(current: DataFrame, customer_versions: DataFrame, cutoff, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Features at `cutoff` with label 1.0 when no completed order follows within `horizon` days."""
     cutoff = as_date(cutoff)
-    feats = churn_features(current, customers_current, cutoff)
+    feats = churn_features(current, customer_versions, cutoff)
     end = cutoff + dt.timedelta(days=horizon)
     later = (buyer_orders(current).where((day("order_date") >= F.lit(cutoff)) & (day("order_date") < F.lit(end)))
              .select("customer_id").distinct().withColumn("_active", F.lit(1)))
@@ -67,12 +74,19 @@ def fit_churn_model(training: DataFrame, reg_param: float = 0.01):
     return assembler, lr.fit(assembler.transform(training))
 
 
-def churn_probability(current: DataFrame, customers_current: DataFrame, as_of,
+def churn_probability(current: DataFrame, customer_versions: DataFrame, as_of,
                       horizon: int = HORIZON_DAYS) -> DataFrame:
-    """customer_id, churn_probability and the features behind it, for every buyer before `as_of`."""
+    """customer_id, churn_probability and the features behind it, for every buyer before `as_of`.
+
+    Without any buyer to learn from, nobody is scored.
+    """
     as_of = as_date(as_of)
-    training = churn_labels(current, customers_current, as_of - dt.timedelta(days=horizon), horizon)
+    training = stored(churn_labels(current, customer_versions, as_of - dt.timedelta(days=horizon), horizon))
+    features = churn_features(current, customer_versions, as_of)
+    if training.isEmpty():
+        return features.where("false").select("customer_id", F.lit(0.0).alias("churn_probability"),
+                                              "recency_days", "orders", "spend")
     assembler, model = fit_churn_model(training)
-    scored = model.transform(assembler.transform(churn_features(current, customers_current, as_of)))
+    scored = model.transform(assembler.transform(features))
     return scored.select("customer_id", vector_to_array("probability")[1].alias("churn_probability"),
                          "recency_days", "orders", "spend")

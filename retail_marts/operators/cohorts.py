@@ -73,6 +73,29 @@ def cohort_retention_by_channel(current: DataFrame, max_months: int = MAX_MONTHS
                     percent_half_even("customers_count", "_size").alias("retention_rate"))
 
 
+def first_order_category(current: DataFrame, items: DataFrame) -> DataFrame:
+    """The line category with the highest spend on each customer's first completed order; null without lines.
+
+    The first order has the earliest date, then the smallest id. Categories
+    with equal spend go to the smallest name.
+    """
+    first = buyer_orders(current).groupBy("customer_id").agg(
+        F.min(F.struct("order_date", "order_id")).alias("f")).select("customer_id", F.col("f.order_id").alias("order_id"))
+    spend = items.select("order_id", "category", "total_price").join(first, "order_id").groupBy(
+        "customer_id", "category").agg(F.sum("total_price").alias("spend"))
+    best = spend.groupBy("customer_id").agg(F.min(F.struct((-F.col("spend")).alias("neg"), "category")).alias("b"))
+    return first.select("customer_id").join(
+        best.select("customer_id", F.col("b.category").alias("category")), "customer_id", "left")
+
+
+def category_cohort_retention(current: DataFrame, items: DataFrame, max_months: int = MAX_MONTHS) -> DataFrame:
+    """Cohort retention split by the category of each customer's first order."""
+    act = cohort_activity(current, max_months).join(first_order_category(current, items), "customer_id")
+    g = _cohort_counts(act, ["category"])
+    return g.select("category", "cohort_month", "month_number", "customers_count",
+                    percent_half_even("customers_count", "_size").alias("retention_rate"))
+
+
 def retention_matrix(retention: DataFrame, max_months: int = MAX_MONTHS) -> DataFrame:
     """One row per cohort, one retention column per month offset m0..m12."""
     p = retention.groupBy("cohort_month").pivot("month_number", list(range(max_months + 1))).agg(
@@ -122,22 +145,36 @@ SELECT cohort_month, max(customers_count) FILTER (WHERE month_number = 0) AS coh
 """ + ",\n".join(f"       max(retention_rate) FILTER (WHERE month_number = {i}) AS m{i}" for i in range(13)) + """
 FROM cohort_retention GROUP BY cohort_month""")
 
-COHORT_RETENTION_BY_CHANNEL_SQL = with_ctes(CURRENT_ORDERS_CTE, COHORT_CTE, """
-_ch AS (SELECT customer_id, arg_min_null(traffic_source, (order_date, order_id)) AS channel
-        FROM completed_orders WHERE customer_id IS NOT NULL GROUP BY 1)""", """
+
+def _split_retention_sql(column: str, *ctes: str) -> str:
+    """Cohort retention split by `column` of the table _split, which has one row per customer."""
+    return with_ctes(CURRENT_ORDERS_CTE, COHORT_CTE, *ctes, f"""
 _bc AS (
-  SELECT h.channel, a.cohort_month,
+  SELECT h.{column}, a.cohort_month,
          CAST((year(a.month) * 12 + month(a.month)) - (year(a.cohort_month) * 12 + month(a.cohort_month)) AS INTEGER)
            AS month_number, count(DISTINCT a.customer_id) AS customers_count
-  FROM _act a JOIN _ch h USING (customer_id) GROUP BY 1, 2, 3)""", """
+  FROM _act a LEFT JOIN _split h USING (customer_id) GROUP BY 1, 2, 3)""", f"""
 _br AS (
   SELECT c.*, z.customers_count AS size,
          CAST(c.customers_count AS HUGEINT) * 10000 // z.customers_count AS q,
          CAST(c.customers_count AS HUGEINT) * 10000 % z.customers_count AS r
   FROM _bc c JOIN _bc z ON c.cohort_month = z.cohort_month AND z.month_number = 0
-    AND c.channel IS NOT DISTINCT FROM z.channel
-  WHERE c.month_number <= 12)""", body="""
-SELECT channel, cohort_month, month_number, customers_count,
+    AND c.{column} IS NOT DISTINCT FROM z.{column}
+  WHERE c.month_number <= 12)""", body=f"""
+SELECT {column}, cohort_month, month_number, customers_count,
        CAST(q + CASE WHEN 2 * r > size THEN 1 WHEN 2 * r = size AND q % 2 = 1 THEN 1 ELSE 0 END AS DOUBLE) / 100
          AS retention_rate
 FROM _br""")
+
+
+COHORT_RETENTION_BY_CHANNEL_SQL = _split_retention_sql("channel", """
+_split AS (SELECT customer_id, arg_min_null(traffic_source, (order_date, order_id)) AS channel
+           FROM completed_orders WHERE customer_id IS NOT NULL GROUP BY 1)""")
+
+CATEGORY_COHORT_RETENTION_SQL = _split_retention_sql("category", """
+_first AS (SELECT customer_id, arg_min(order_id, (order_date, order_id)) AS order_id
+           FROM completed_orders WHERE customer_id IS NOT NULL GROUP BY 1)""", """
+_spend AS (SELECT f.customer_id, i.category, sum(i.total_price) AS spend
+           FROM _first f JOIN raw_order_items i ON f.order_id = i.order_id GROUP BY 1, 2)""", """
+_split AS (SELECT customer_id, category FROM _spend
+           QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY spend DESC, category COLLATE "C" NULLS FIRST) = 1)""")

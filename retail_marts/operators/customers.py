@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import as_date, day
+from ..functions.dates import as_date, day, month_start
 from ..functions.money import TOTAL, money_total, net_amount, safe_ratio, truncated_mean
 from ..functions.rules import (FREQUENCY_BOUNDS, MONETARY_BOUNDS, RECENCY_BOUNDS, RFM_DEFAULT_SEGMENT,
                                RFM_SEGMENT_RULES, rfm_score, rfm_segment)
@@ -122,6 +122,34 @@ def segment_summary(c360: DataFrame) -> DataFrame:
                     (F.col("customers") / everyone).cast("double").alias("customer_share"))
 
 
+def month_end_segments(current: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each buyer's segment and spend so far at every month end up to `as_of`, from their first order on.
+
+    Running totals work on one row per customer and month with orders; each
+    such row then stands for the month ends until the next one.
+    """
+    last_end = (as_date(as_of) + dt.timedelta(days=1)).replace(day=1) - dt.timedelta(days=1)
+    months = buyer_orders(current).where(day("order_date") <= F.lit(last_end)).groupBy(
+        "customer_id", month_start("order_date").alias("month")).agg(
+        F.count("*").alias("n"), F.sum("net_amount").alias("net"), F.max(day("order_date")).alias("last"))
+    so_far = Window.partitionBy("customer_id").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(so_far), -1), F.lit(last_end.replace(day=1)))
+    held = months.select("customer_id", "month", "last", F.sum("n").over(so_far).alias("total_orders"),
+                         F.sum("net").over(so_far).cast(TOTAL).alias("total_spent"), until.alias("until"))
+    ends = held.withColumn("start", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH")))).withColumn(
+        "snapshot_date", F.last_day("start"))
+    return rfm_segments(ends.withColumn("days_since_last_order", F.datediff("snapshot_date", "last").cast("bigint"))).select(
+        "customer_id", "snapshot_date", "customer_segment", "total_spent")
+
+
+def segment_migration(current: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Customers who moved from one segment to another between month ends; new buyers come from null."""
+    before = F.lag("customer_segment").over(Window.partitionBy("customer_id").orderBy("snapshot_date"))
+    moves = month_end_segments(current, as_of).withColumn("from_segment", before)
+    return moves.groupBy("snapshot_date", "from_segment", F.col("customer_segment").alias("to_segment")).agg(
+        F.count("*").alias("customers"), money_total("total_spent").alias("total_spent"))
+
+
 def segment_by_country(c360: DataFrame, customers_current: DataFrame) -> DataFrame:
     """Buyers and spend per (home country, segment); no current record gives a null country."""
     homes = customers_current.select("customer_id", "country")

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import weekday
+from ..functions.money import money_total
 from .sales import DAILY_SALES_CTE
 from .versions import CURRENT_ORDERS_CTE, with_ctes
 
@@ -171,6 +172,37 @@ def demand_forecast(daily: DataFrame, keys: Sequence[str] = (), horizon: int = H
     raise ValueError(f"unknown model {model!r}")
 
 
+def month_end_histories(daily: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """The daily series up to each month end (cutoff, date, total_revenue) that leaves a whole horizon to compare with."""
+    months = F.sequence(F.trunc("first", "month"), F.trunc("last", "month"), F.expr("INTERVAL 1 MONTH"))
+    cutoffs = daily.agg(F.min("date").alias("first"), F.max("date").alias("last")).where("first IS NOT NULL").select(
+        "last", F.explode(months).alias("month")).select("last", F.last_day("month").alias("cutoff"))
+    history = daily.select("date", "total_revenue").join(F.broadcast(cutoffs), F.col("date") <= F.col("cutoff"))
+    usable = history.groupBy("cutoff", "last").agg(F.max("date").alias("end"), F.count("*").alias("n")).where(
+        (F.col("n") >= 2) & (F.date_add("end", horizon) <= F.col("last")))
+    return history.drop("last").join(usable.select("cutoff"), "cutoff", "left_semi")
+
+
+def forecast_backtest(daily: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Error and band coverage of both models over the days after each past month end.
+
+    Both models are fitted to each history alone, all histories in parallel.
+    The daily series has one row per calendar day, which bounds every step.
+    """
+    history = month_end_histories(daily, horizon)
+    actual = daily.select(F.col("date").alias("forecast_date"), "total_revenue")
+    revenue = F.col("total_revenue").cast("double")
+
+    def judged(model: str, name: str, *more: F.Column) -> DataFrame:
+        inside = revenue.between(F.col("predicted_revenue_lower"), F.col("predicted_revenue_upper"))
+        return demand_forecast(history, ["cutoff"], horizon, model).join(actual, "forecast_date").groupBy("cutoff").agg(
+            *more, F.avg(F.abs(F.col("predicted_revenue") - revenue)).alias(f"{name}_mae"),
+            F.avg(inside.cast("double")).alias(f"{name}_coverage"))
+
+    return judged("linear_weekly", "linear", F.count("*").alias("days"), money_total("total_revenue").alias(
+        "actual_revenue")).join(judged("seasonal", "seasonal"), "cutoff")
+
+
 # Reference SQL (DuckDB) for the linear weekday model over the daily series.
 LINEAR_FORECAST_CTE = """
 _s AS (SELECT date, CAST(total_revenue AS DOUBLE) AS y FROM daily_sales),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import day, month_start
 from ..functions.money import TOTAL, money_total, safe_ratio
 from ..functions.rules import cv_class, share_class
+from ..session import stored
 from .versions import CURRENT_ORDERS_CTE, CURRENT_PRODUCTS_CTE, completed, with_ctes
 
 ABC_CUTOFFS = (0.80, 0.95)
@@ -116,8 +117,11 @@ def xyz_classify(df: DataFrame, cutoffs: Sequence[float] = XYZ_CUTOFFS, out: str
 
 def product_performance(current: DataFrame, items: DataFrame, abc_cutoffs=ABC_CUTOFFS,
                         xyz_cutoffs=XYZ_CUTOFFS) -> DataFrame:
-    """The product performance mart rows (without the run stamp)."""
-    p = product_sales(_monthly(current, items))
+    """The product performance mart rows (without the run stamp).
+
+    The totals per product are stored first: the classes read them three times, the order lines are read once.
+    """
+    p = stored(product_sales(_monthly(current, items)))
     p = xyz_classify(abc_classify(p, "total_revenue", abc_cutoffs), xyz_cutoffs)
     return p.select("product_id", "product_name", "category", "total_sold_quantity", "total_revenue",
                     "total_orders", F.lit(0.0).alias("avg_rating"), F.lit(0.0).alias("return_rate"),
@@ -193,16 +197,20 @@ def inactive_product_sales(current: DataFrame, items: DataFrame, products_curren
 
 
 def catalog_price_deviation(current: DataFrame, items: DataFrame, products_current: DataFrame) -> DataFrame:
-    """Prices paid on lines against each product's current list price."""
-    lines = items.select("order_id", "product_id", "unit_price").join(
-        completed(current).select("order_id"), "order_id", "left_semi")
+    """Prices paid on lines against each product's current list price.
+
+    Lines are counted per product and price before the join, so a best seller is a few rows there.
+    """
+    paid = items.select("order_id", "product_id", "unit_price").join(
+        completed(current).select("order_id"), "order_id", "left_semi").groupBy("product_id", "unit_price").agg(
+        F.count("*").alias("n"))
     prices = products_current.select("product_id", F.col("unit_price").alias("list_price"))
-    j = lines.join(prices, "product_id", "inner")
-    g = j.groupBy("product_id", "list_price").agg(
-        F.count("*").alias("lines"),
-        F.count(F.when(F.col("unit_price") < F.col("list_price"), 1)).alias("below_list"),
-        F.count(F.when(F.col("unit_price") > F.col("list_price"), 1)).alias("above_list"),
-        F.sum("unit_price").alias("_paid"))
+    n = F.col("n")
+    g = paid.join(prices, "product_id").groupBy("product_id", "list_price").agg(
+        F.sum(n).alias("lines"),
+        F.sum(F.when(F.col("unit_price") < F.col("list_price"), n).otherwise(0)).alias("below_list"),
+        F.sum(F.when(F.col("unit_price") > F.col("list_price"), n).otherwise(0)).alias("above_list"),
+        F.sum(F.col("unit_price") * n).alias("_paid"))
     avg_paid = F.col("_paid").cast("double") / F.col("lines")
     rate = F.when(F.col("list_price") != 0, 1 - avg_paid / F.col("list_price").cast("double"))
     return g.select("product_id", "list_price", "lines", "below_list", "above_list",

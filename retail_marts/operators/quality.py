@@ -85,10 +85,12 @@ def line_price_check(items: DataFrame) -> DataFrame:
 
 def duplicate_order_report(raw_orders: DataFrame) -> DataFrame:
     """Orders loaded more than once: rows, versions, exact repeats and status changes."""
-    distinct_rows = raw_orders.groupBy(*raw_orders.columns).agg(F.count("*").alias("_copies"))
-    g = distinct_rows.groupBy("order_id").agg(
-        F.sum("_copies").alias("rows"), F.count("*").alias("_distinct"),
-        F.count_distinct("created_at").alias("versions"), F.count_distinct("status").alias("statuses"),
+    def different(c: F.Column | str) -> F.Column:
+        return F.size(F.collect_set(c)).cast("bigint")  # an order has a handful of versions
+
+    g = raw_orders.groupBy("order_id").agg(
+        F.count("*").alias("rows"), different(F.struct(*raw_orders.columns)).alias("_distinct"),
+        different("created_at").alias("versions"), different("status").alias("statuses"),
         F.min("created_at").alias("first_loaded"), F.max("created_at").alias("last_loaded"))
     return g.where(F.col("rows") > 1).select(
         "order_id", F.col("rows").cast("bigint").alias("rows"), "versions",

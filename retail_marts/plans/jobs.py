@@ -12,13 +12,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ..operators import anomalies, cohorts, customers, products, quality, sales
+from ..operators import anomalies, cohorts, customers, line_facts, products, quality, restatement, sales
 from ..operators.versions import current_customers as _current_customers
 from ..operators.versions import current_orders as _current_orders
 from ..operators.versions import current_products as _current_products
 from ..operators.versions import customer_history as _customer_history
+from ..session import stored
+from ..sources import warehouse
+from ..sources.loads import default_root
 from ..sources.raw import raw_customers, raw_order_items, raw_orders, raw_products
+from ..sources.schemas import CUSTOMER_HISTORY, SALES_LINE_FACTS
 
 AS_OF = dt.date(2026, 1, 2)
 
@@ -62,8 +67,25 @@ def current_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return _products(spark, source_dir)
 
 
-def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _customer_history(raw_customers(spark, source_dir))
+def _replaced(rows: DataFrame, source_dir: str, root: str | None, name: str, schema: StructType) -> DataFrame:
+    """Stores the rows as the whole of table `name` and returns the stored table."""
+    spark = rows.sparkSession
+    root = root or default_root(spark, source_dir)
+    warehouse.replace(rows, root, name, schema)
+    return warehouse.read_table(spark, root, name, schema)
+
+
+def customer_history(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store every customer version with the time it was in force."""
+    return _replaced(_customer_history(raw_customers(spark, source_dir)), source_dir, root, "customer_history",
+                     CUSTOMER_HISTORY)
+
+
+def sales_line_facts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store each sold line with the customer record and catalogue entry in force when it was ordered."""
+    facts = line_facts.sales_line_facts(_orders(spark, source_dir), _items(spark, source_dir),
+                                        raw_customers(spark, source_dir), raw_products(spark, source_dir))
+    return _replaced(facts, source_dir, root, "sales_line_facts", SALES_LINE_FACTS)
 
 
 # --- sales ------------------------------------------------------------------
@@ -96,6 +118,10 @@ def weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.weekday_profile(daily_sales(spark, source_dir))
 
 
+def sales_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return restatement.sales_restatement(raw_orders(spark, source_dir))
+
+
 # --- customers --------------------------------------------------------------
 
 def customer_360(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
@@ -114,6 +140,10 @@ def segment_summary(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFr
     return customers.segment_summary(customer_360(spark, source_dir, as_of))
 
 
+def segment_migration(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
+    return customers.segment_migration(_orders(spark, source_dir), as_of)
+
+
 def segment_by_country(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
     return customers.segment_by_country(customer_360(spark, source_dir, as_of), _customers(spark, source_dir))
 
@@ -205,6 +235,10 @@ def cohort_retention_by_channel(spark: SparkSession, source_dir: str) -> DataFra
     return cohorts.cohort_retention_by_channel(_orders(spark, source_dir))
 
 
+def category_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cohorts.category_cohort_retention(_orders(spark, source_dir), _items(spark, source_dir))
+
+
 def retention_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.retention_matrix(cohort_retention(spark, source_dir))
 
@@ -215,11 +249,18 @@ def daily_amount_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_anomalies(spark: SparkSession, source_dir: str, as_of=AS_OF, threshold: float = 3.0,
                     days: int = 1) -> DataFrame:
-    return anomalies.order_anomalies(_orders(spark, source_dir), as_of, threshold, days)
+    near = anomalies.orders_near(raw_orders(spark, source_dir), as_of, days)
+    return anomalies.order_anomalies(_current_orders(near), as_of, threshold, days)
 
 
 # --- forecasts --------------------------------------------------------------
 
+def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well both forecast models would have predicted the days after each past month end."""
+    from ..operators import forecast
+    return forecast.forecast_backtest(stored(daily_sales(spark, source_dir).select("date", "total_revenue")))
+
+
 def demand_forecast_linear(spark: SparkSession, source_dir: str) -> DataFrame:
     """30-day net revenue forecast from a straight line plus weekday offsets."""
     from ..operators import forecast
@@ -350,4 +391,4 @@ def demand_forecast_by_country(spark: SparkSession, source_dir: str) -> DataFram
 
 def churn_probability(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
     from ..operators import churn
-    return churn.churn_probability(_orders(spark, source_dir), _customers(spark, source_dir), as_of)
+    return churn.churn_probability(_orders(spark, source_dir), raw_customers(spark, source_dir), as_of)

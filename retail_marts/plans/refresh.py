@@ -18,12 +18,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import as_date
-from ..operators import anomalies, cohorts, customers, forecast, products, sales
+from ..functions.dates import as_date, day
+from ..operators import anomalies, churn, cohorts, customers, forecast, products, sales
 from ..operators.versions import current_orders
+from ..session import stored
 from ..sources import warehouse
 from ..sources.loads import default_root
-from ..sources.raw import raw_order_items, raw_orders
+from ..sources.raw import raw_customers, raw_order_items, raw_orders
 from ..sources.schemas import DWH_CUSTOMER_360, RAW_ORDERS
 
 AS_OF = dt.date(2026, 1, 2)
@@ -55,10 +56,24 @@ def daily_sales_refresh(spark: SparkSession, source_dir: str, root: str | None =
 def customer_360_refresh(spark: SparkSession, source_dir: str, as_of=AS_OF, root: str | None = None,
                          run_ts: dt.datetime | None = None) -> DataFrame:
     """Append this run's stamped customer snapshot and return it."""
-    root = _root(spark, root, source_dir)
-    as_of = as_date(as_of)
     rows = customers.customer_360(current_orders(raw_orders(spark, source_dir)), as_of)
-    run_id = as_of.isoformat()
+    return _customer_snapshot(rows, as_of, _root(spark, root, source_dir), run_ts)
+
+
+def customer_360_enriched(spark: SparkSession, source_dir: str, as_of=AS_OF, root: str | None = None,
+                          run_ts: dt.datetime | None = None) -> DataFrame:
+    """The customer snapshot with favourite category and churn probability, from what was known on `as_of`."""
+    current = stored(current_orders(raw_orders(spark, source_dir)).where(day("order_date") <= F.lit(as_date(as_of))))
+    rows = customers.customer_360(
+        current, as_of, customers.favorite_category(current, raw_order_items(spark, source_dir)),
+        churn.churn_probability(current, raw_customers(spark, source_dir), as_of))
+    return _customer_snapshot(rows, as_of, _root(spark, root, source_dir), run_ts)
+
+
+def _customer_snapshot(rows: DataFrame, as_of, root: str, run_ts: dt.datetime | None) -> DataFrame:
+    """Stores the snapshot of one as-of date, in place of an earlier one for that date, and returns it."""
+    spark = rows.sparkSession
+    run_id = as_date(as_of).isoformat()
     warehouse.append_snapshot(rows.withColumn("updated_at", _lit_ts(_stamp(run_ts))), root,
                               "dwh_customer_360", run_id)
     stored = warehouse.read_table(spark, root, "dwh_customer_360")
@@ -86,7 +101,8 @@ def order_anomalies_refresh(spark: SparkSession, source_dir: str, as_of=AS_OF, t
                             days: int = 1, root: str | None = None,
                             run_ts: dt.datetime | None = None) -> DataFrame:
     root = _root(spark, root, source_dir)
-    rows = anomalies.order_anomalies(current_orders(raw_orders(spark, source_dir)), as_of, threshold, days)
+    near = anomalies.orders_near(raw_orders(spark, source_dir), as_of, days)
+    rows = anomalies.order_anomalies(current_orders(near), as_of, threshold, days)
     warehouse.replace(rows.withColumn("detected_at", _lit_ts(_stamp(run_ts))), root, "dwh_order_anomalies")
     return warehouse.read_table(spark, root, "dwh_order_anomalies")
 
@@ -107,7 +123,7 @@ def demand_forecast_refresh(spark: SparkSession, source_dir: str, root: str | No
     """Forecast 30 days of net revenue; keep the stored forecast on empty input."""
     root = _root(spark, root, source_dir)
     cur = current_orders(raw_orders(spark, source_dir))
-    daily = sales.daily_sales(cur, raw_order_items(spark, source_dir))
+    daily = stored(sales.daily_sales(cur, raw_order_items(spark, source_dir)).select("date", "total_revenue"))
     if not _write_forecast(spark, daily, root, _stamp(run_ts)) and not warehouse.path_exists(
             spark, warehouse.table_path(root, "dwh_demand_forecast")):
         warehouse.create_tables(spark, root, ["dwh_demand_forecast"])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the marts rely on: AQE for runtime coalescing and skew splits,
 # a UTC session so timestamp arithmetic never shifts by a zone offset.
@@ -49,6 +49,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Compute `df` once and keep it in the shared folder, for a result that several steps read."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def storage_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint root."""
     return os.path.join(checkpoint_root(spark), "retail_marts", *parts)

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 import os
 import uuid
 from functools import reduce
@@ -29,12 +30,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from ..functions.dates import as_date, day, month_key
+from ..functions.dates import as_date, day, month_key, on_days
 from ..session import storage_path
 from . import warehouse
 from .raw import read_raw
 from .schemas import RAW_ORDERS
 
+LOG = logging.getLogger(__name__)
 
 # Merged order rows and their partition, which stays text even where all names are digits.
 STATE = StructType([*RAW_ORDERS.fields, StructField("_part", StringType())])
@@ -91,6 +93,7 @@ def load_dimensions(spark: SparkSession, source_dir: str, root: str | None = Non
         warehouse.append(good, root, name)
         bad.write.mode("append").parquet(os.path.join(root, "quarantine", name))
         loaded, rejected = _rows(good_obs), _rows(bad_obs)
+        LOG.info("%s: %d rows loaded, %d rejected", name, loaded, rejected)
         report.append((name, loaded + rejected, loaded, rejected))
     return spark.createDataFrame(report, "table_name string, rows_read bigint, rows_loaded bigint, "
                                          "rows_rejected bigint")
@@ -248,10 +251,10 @@ def upsert_orders(spark: SparkSession, source_dir: str, root: str | None = None,
     root = root or default_root(spark, source_dir, "upsert")
     state, staging = os.path.join(root, "state"), os.path.join(root, "_staging")
     raw = read_raw(spark, source_dir, "raw_orders")
-    fmt = "yyyy-MM-dd" if batch_period == "day" else "yyyy-MM"
-    keyed = raw.withColumn("_batch", F.date_format("created_at", fmt))
-    for (b,) in keyed.select("_batch").distinct().orderBy("_batch").collect():
-        merge_latest(spark, keyed.where(F.col("_batch") == b).drop("_batch"), state, staging)
+    loaded = raw.where("created_at IS NOT NULL").select(F.date_trunc(batch_period, "created_at").cast("date").alias("first"))
+    for (first,) in loaded.distinct().orderBy("first").collect():
+        after = first + dt.timedelta(days=1) if batch_period == "day" else (first + dt.timedelta(days=31)).replace(day=1)
+        merge_latest(spark, raw.where(on_days("created_at", first, after)), state, staging)
     return current_from_state(spark, state)
 
 

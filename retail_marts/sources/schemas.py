@@ -82,6 +82,18 @@ DWH_ORDER_ANOMALIES = _schema(
     "avg_amount_for_day decimal(10,2), stddev_amount_for_day double, z_score double, "
     "detected_at timestamp_ntz")
 
+CUSTOMER_HISTORY = _schema(
+    "customer_id string, email string, first_name string, last_name string, gender string, age int, "
+    "city string, country string, registration_date date, customer_lifetime_value decimal(10,2), "
+    "preferred_category string, is_premium boolean, valid_from timestamp_ntz, valid_to timestamp_ntz, "
+    "is_current boolean")
+
+SALES_LINE_FACTS = _schema(
+    "order_id string, order_date timestamp_ntz, customer_id string, traffic_source string, product_id string, "
+    "category string, quantity bigint, unit_price decimal(10,2), total_price decimal(10,2), "
+    "customer_country string, is_premium boolean, catalog_category string, list_price decimal(10,2), "
+    "unit_cost decimal(10,2), margin decimal(18,2)")
+
 RAW_TABLES = {
     "raw_orders": RAW_ORDERS,
     "raw_order_items": RAW_ORDER_ITEMS,

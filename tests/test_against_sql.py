@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from retail_marts.operators import anomalies, cohorts, customers, forecast, products, quality, sales, versions
+from retail_marts.operators import (anomalies, cohorts, customers, forecast, line_facts, products, quality, restatement,
+                                    sales, versions)
 from retail_marts.plans import jobs
 
 from .oracle import compare, duck
@@ -50,6 +51,9 @@ CASES = {
     "cohort_retention": (jobs.cohort_retention, cohorts.COHORT_RETENTION_SQL),
     "cohort_revenue": (jobs.cohort_revenue, cohorts.COHORT_REVENUE_SQL),
     "cohort_retention_by_channel": (jobs.cohort_retention_by_channel, cohorts.COHORT_RETENTION_BY_CHANNEL_SQL),
+    "category_cohort_retention": (jobs.category_cohort_retention, cohorts.CATEGORY_COHORT_RETENTION_SQL),
+    "sales_restatement": (jobs.sales_restatement, restatement.SALES_RESTATEMENT_SQL),
+    "sales_line_facts": (jobs.sales_line_facts, line_facts.SALES_LINE_FACTS_SQL),
     "retention_matrix": (jobs.retention_matrix, cohorts.RETENTION_MATRIX_SQL),
     "daily_amount_stats": (jobs.daily_amount_stats, anomalies.DAILY_AMOUNT_STATS_SQL),
     "order_anomalies": (jobs.order_anomalies, anomalies.ORDER_ANOMALIES_SQL),
