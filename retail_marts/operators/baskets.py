@@ -3,11 +3,10 @@
 A basket is the set of distinct products on a completed current order with
 at least one line.
 
-* `product_pairs` counts co-occurring pairs. Products sold in fewer than
-  `min_orders` orders cannot be in a pair that reaches it, so they are
-  dropped before the self-join on order_id; the join then only pairs
-  products inside one order, and the pair counts are partially aggregated
-  before the shuffle, which absorbs the hot product's many pairs.
+* `product_pairs` counts co-occurring pairs. Baskets are joined with
+  themselves on order_id, by which they are already partitioned, and the pair
+  counts are partially aggregated before the shuffle, which absorbs the hot
+  product's many pairs. No basket row is ever shuffled by product.
 * `frequent_itemsets` uses Spark ML's parallel FP-growth, which mines sets of
   any size without materialising candidate combinations.
 """
@@ -39,10 +38,8 @@ def product_pairs(current: DataFrame, items: DataFrame, min_orders: int = MIN_PA
     b = baskets(current, items)
     n_orders = b.agg(F.count_distinct("order_id").alias("_n"))
     counts = b.groupBy("product_id").agg(F.count("*").alias("_c"))
-    frequent = counts.where(F.col("_c") >= min_orders).select("product_id")
-    fb = b.join(frequent, "product_id", "left_semi")
-    left = fb.select("order_id", F.col("product_id").alias("product_a"))
-    right = fb.select("order_id", F.col("product_id").alias("product_b"))
+    left = b.select("order_id", F.col("product_id").alias("product_a"))
+    right = b.select("order_id", F.col("product_id").alias("product_b"))
     pairs = (left.join(right, "order_id").where(F.col("product_a") < F.col("product_b"))
              .groupBy("product_a", "product_b").agg(F.count("*").alias("orders"))
              .where(F.col("orders") >= min_orders))

@@ -189,6 +189,11 @@ def state_partition(order_id: F.Column, buckets: int = 64) -> F.Column:
         F.concat(F.lit("h"), F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("string")))
 
 
+def touched_parts(batch: DataFrame) -> list[str]:
+    """State partitions that hold the orders of a batch; at most one per month and hash bucket."""
+    return [r[0] for r in batch.select(state_partition(F.col("order_id"))).distinct().collect()]
+
+
 def latest_rows(df: DataFrame, key: str = "order_id", version: str = "created_at") -> DataFrame:
     """All distinct rows at each key's latest stamp (ties kept, so a conflict stays visible)."""
     w = Window.partitionBy(key)
@@ -208,7 +213,7 @@ def merge_latest(spark: SparkSession, batch: DataFrame, state_path: str, staging
     """
     cols = RAW_ORDERS.fieldNames()
     staged = batch.select(*cols).withColumn("_part", state_partition(F.col("order_id")))
-    parts = [r[0] for r in staged.select("_part").distinct().collect()]
+    parts = touched_parts(batch)
     if not parts:
         return
     combined = staged
@@ -220,26 +225,41 @@ def merge_latest(spark: SparkSession, batch: DataFrame, state_path: str, staging
     reduced.write.mode("overwrite").partitionBy("_part").parquet(staging)
     (spark.read.schema(STATE).parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_part").parquet(state_path))
-    _remove_own(spark, staging)
+    remove_own(spark, staging)
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created in the same run."""
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller created in the same run."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
-def current_from_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """Orders whose latest stamp holds exactly one distinct row."""
+def current_from_state(spark: SparkSession, state_path: str, parts: list[str] | None = None) -> DataFrame:
+    """Orders whose latest stamp holds exactly one distinct row; with `parts`, only those of these partitions."""
     cols = RAW_ORDERS.fieldNames()
     if not warehouse.path_exists(spark, state_path):
         return spark.createDataFrame([], RAW_ORDERS)
     s = spark.read.schema(STATE).parquet(state_path)
+    if parts is not None:
+        s = s.where(F.col("_part").isin(parts))
     n = F.count("*").over(Window.partitionBy("order_id"))
     return s.withColumn("_n", n).where(F.col("_n") == 1).select(*cols)
 
 
+def current_on_days(spark: SparkSession, state_path: str, days: list[dt.date]) -> DataFrame:
+    """Current orders placed on one of `days`.
+
+    A scan of the order dates, with the span of the days pushed down, names the
+    partitions that hold such orders; only those are read whole.
+    """
+    if not days or not warehouse.path_exists(spark, state_path):
+        return spark.createDataFrame([], RAW_ORDERS)
+    wanted = on_days("order_date", min(days), max(days) + dt.timedelta(days=1)) & day("order_date").isin(days)
+    holding = spark.read.schema(STATE).parquet(state_path).where(wanted).select("_part").distinct().collect()
+    return current_from_state(spark, state_path, [r[0] for r in holding]).where(wanted)
+
+
 def upsert_orders(spark: SparkSession, source_dir: str, root: str | None = None,
                   batch_period: str = "month") -> DataFrame:
     """Merge raw_orders into a one-row-per-order table, batch by batch, and return it.

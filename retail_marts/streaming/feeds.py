@@ -30,8 +30,8 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def latest_version_dir(spark: SparkSession, root: str) -> str | None:
-    """The newest complete `v=<n>` folder under `root` (one holding a _SUCCESS marker)."""
+def latest_version_dir(spark: SparkSession, root: str, before: str = "v=~") -> str | None:
+    """The newest complete `v=<n>` folder under `root` (one holding a _SUCCESS marker) that sorts below `before`."""
     jvm = spark.sparkContext._jvm
     jroot = jvm.org.apache.hadoop.fs.Path(root)
     fs = jroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -40,7 +40,7 @@ def latest_version_dir(spark: SparkSession, root: str) -> str | None:
     done = []
     for status in fs.listStatus(jroot):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and fs.exists(
+        if status.isDirectory() and name.startswith("v=") and name < before and fs.exists(
                 jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             done.append(name)
     return os.path.join(root, max(done)) if done else None

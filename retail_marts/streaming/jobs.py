@@ -30,6 +30,7 @@ from ..sources.schemas import RAW_ORDERS
 from .feeds import latest_version_dir, order_feed, run_until_caught_up
 
 LATENESS_HOURS = 48
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 COLUMNS = RAW_ORDERS.fieldNames()
 PROGRESS = "mark timestamp_ntz, closed timestamp_ntz"
 METRICS = "timestamp timestamp_ntz, metric_name string, metric_value double, dimension string"
@@ -53,10 +54,15 @@ def dedup_rows(feed: DataFrame) -> DataFrame:
 
 
 def streaming_order_dedup(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Stream raw_orders into a sink holding each distinct row once; return the sink."""
+    """Stream raw_orders into a sink holding each distinct row once; return the sink.
+
+    The digests are kept in RocksDB, on disk, as their number grows with the feed.
+    """
     root = _root(spark, source_dir, "order_dedup", root)
     sink = os.path.join(root, "rows")
-    writer = dedup_rows(order_feed(spark, source_dir)).writeStream.format("parquet").option("path", sink)
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_ON_DISK)
+    writer = dedup_rows(order_feed(session, source_dir)).writeStream.format("parquet").option("path", sink)
     run_until_caught_up(writer, os.path.join(root, "_checkpoint"))
     return spark.read.schema(RAW_ORDERS).parquet(sink)
 
@@ -76,27 +82,33 @@ def streaming_daily_sales(spark: SparkSession, source_dir: str, root: str | None
     root = _root(spark, source_dir, "daily_sales", root)
     state, staging, versions = (os.path.join(root, p) for p in ("order_state", "_staging", "daily"))
 
+    made: list[tuple[str, str]] = []
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        ids = batch.select("order_id").distinct()
-        before = loads.current_from_state(spark, state).join(ids, "order_id", "left_semi")
+        ids, parts = batch.select("order_id").distinct(), loads.touched_parts(batch)
+
+        def days_of_batch() -> DataFrame:
+            stored = loads.current_from_state(spark, state, parts).join(ids, "order_id", "left_semi")
+            return stored.select(day("order_date").alias("date")).distinct()
+
         # the days the batch's orders sat on before the merge, stored before the state is rewritten
         marker = os.path.join(staging, f"touched-{batch_id:012d}")
         if not warehouse.path_exists(spark, os.path.join(marker, "_SUCCESS")):
             # complete means that the merge may have run: a redone batch keeps the days as they were before it
-            before.select(day("order_date").alias("date")).distinct().write.mode("overwrite").parquet(marker)
-        touched_before = spark.read.schema("date date").parquet(marker)
+            days_of_batch().write.mode("overwrite").parquet(marker)
         loads.merge_latest(spark, batch, state, staging)
-        current = loads.current_from_state(spark, state)
-        touched_after = current.join(ids, "order_id", "left_semi").select(day("order_date").alias("date"))
-        touched = touched_before.unionByName(touched_after).distinct()
-        fresh = daily_orders(current.join(touched.withColumnRenamed("date", "_d"),
-                                          day("order_date") == F.col("_d"), "left_semi"))
-        previous = latest_version_dir(spark, versions)
-        table = fresh
+        touched = spark.read.schema("date date").parquet(marker).unionByName(days_of_batch()).distinct()
+        days = [r["date"] for r in touched.collect()]  # at most one per calendar day
+        table = daily_orders(loads.current_on_days(spark, state, days))
+        version = f"v={batch_id:012d}"
+        previous = latest_version_dir(spark, versions, before=version)  # a redone batch must not read its own version
         if previous is not None:
-            kept = spark.read.parquet(previous).join(touched, "date", "left_anti")
-            table = kept.unionByName(fresh)
-        table.write.mode("overwrite").parquet(os.path.join(versions, f"v={batch_id:012d}"))
+            table = spark.read.parquet(previous).where(~F.col("date").isin(days)).unionByName(table)
+        table.write.mode("overwrite").parquet(os.path.join(versions, version))
+        made.append((marker, os.path.join(versions, version)))
+        if len(made) > 2:  # a restart redoes the last batch at most, from the version before it
+            for path in made.pop(0):
+                loads.remove_own(spark, path)
 
     run_until_caught_up(order_feed(spark, source_dir).writeStream.foreachBatch(apply),
                         os.path.join(root, "_checkpoint"))

@@ -110,6 +110,19 @@ def test_metrics_without_a_closed_window_or_kept_rows(spark, shop, scratch_dir):
     assert streams.realtime_metrics_stream(spark, shop(late), f"{scratch_dir}/b").count() == 0
 
 
+def test_daily_sales_redoes_a_batch_whose_table_was_written(spark, shop, scratch_dir):
+    first, root = order(), f"{scratch_dir}/daily"
+    later = NOON + dt.timedelta(days=1)
+    streams.streaming_daily_sales(spark, shop(first, order("ORD2025030100000002")), root)
+    source = shop(order(status="cancelled", loaded=later), order("ORD2025030200000001", later))
+    want = [(NOON.date(), 1), (later.date(), 1)]
+    assert sorted(streams.streaming_daily_sales(spark, source, root).select("date", "orders").collect()) == want
+    commits = f"{root}/_checkpoint/commits"  # the stop: the last batch is stored, but not marked as done
+    for name in ("1", ".1.crc"):
+        os.remove(f"{commits}/{name}")
+    assert sorted(streams.streaming_daily_sales(spark, source, root).select("date", "orders").collect()) == want
+
+
 def test_sources_with_a_scheme_keep_their_key(monkeypatch, tmp_path):
     key = loads.source_key("s3://shop/raw")
     monkeypatch.chdir(tmp_path)
