@@ -340,6 +340,13 @@ def product_pairs(spark: SparkSession, source_dir: str, min_orders: int = 5) ->
     return baskets.product_pairs(_orders(spark, source_dir), _items(spark, source_dir), min_orders)
 
 
+def product_recommendations(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
+    """The products each buyer is most likely to want next, among active ones they have not bought."""
+    from ..operators import recommend
+    return recommend.recommend_products(_orders(spark, source_dir), _items(spark, source_dir),
+                                        _products(spark, source_dir), top)
+
+
 def frequent_itemsets(spark: SparkSession, source_dir: str, min_support: float = 0.002) -> DataFrame:
     from ..operators import baskets
     return baskets.frequent_itemsets(_orders(spark, source_dir), _items(spark, source_dir), min_support)
