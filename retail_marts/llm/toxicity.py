@@ -90,58 +90,102 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     return Lexicon(terms_found, frozenset(r["word"] for r in ordinary))
 
 
+class Node:
+    """A place in the trie of all terms, with the weight of a word or stem that ends there."""
+
+    __slots__ = ("children", "word", "stem")
+
+    def __init__(self):
+        self.children: dict[str, Node] = {}
+        self.word = self.stem = 0.0
+
+
+class Reached(dict):
+    """State of the Levenshtein automaton run over the trie; maps the next letter of a word to the state after it.
+
+    `places` are the trie nodes that the letters so far lead to, each with the
+    edits still allowed. States after a letter are built when first asked for.
+    """
+
+    def __init__(self, places: set[tuple[Node, int]]):
+        super().__init__()
+        open_places = list(places)
+        while open_places:  # letters that the word leaves out
+            node, edits = open_places.pop()
+            if edits:
+                skipped = {(child, edits - 1) for child in node.children.values()} - places
+                places |= skipped
+                open_places += skipped
+        self.places = places
+        self.word = max((node.word for node, _ in places), default=0.0)
+        self.late_stem = max((node.stem for node, _ in places), default=0.0)
+        self.stem = max((node.stem for node, edits in places if not edits), default=0.0)
+
+    def __missing__(self, letter: str) -> Reached | None:
+        places = set()
+        for node, edits in self.places:
+            if child := node.children.get(letter):
+                places.add((child, edits))
+            if edits:
+                places.add((node, edits - 1))
+                places.update((child, edits - 1) for own, child in node.children.items() if own != letter)
+        self[letter] = after = Reached(places) if places else None
+        return after
+
+
 class Matcher(dict):
     """Maps a word to (weight, exact) if it is a term or a misspelled one, else to None.
 
     A Levenshtein automaton runs over the word and the trie of all terms at
-    once, so only terms that share its beginning are looked at.
+    once, and stops at the first letter after which no term is close enough.
     """
 
     def __init__(self, lexicon: Lexicon):
         super().__init__()
         self.ordinary = lexicon.ordinary
-        self.trie: dict = {}
+        self.trie = Node()
         self.longest = 0
         for term, weight in lexicon.terms.items():
             node = self.trie
             for letter in term.rstrip("*"):
-                node = node.setdefault(letter, {})
-            node["stem" if term.endswith("*") else "word"] = weight
+                node = node.children.setdefault(letter, Node())
+            if term.endswith("*"):
+                node.stem = weight
+            else:
+                node.word = weight
             self.longest = max(self.longest, len(term))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.clear()
+        self.exact, self.close = Reached({(self.trie, 0)}), Reached({(self.trie, EDITS)})
 
     def __missing__(self, word: str) -> tuple[float, bool] | None:
         if len(self) > MAX_REMEMBERED:
-            self.clear()
+            self._forget()
         bare = word.strip("".join({c for c in word if not c.isalnum()})) if not word.isalnum() else word
         found = None
-        if weight := self._match(self.trie, bare, 0, 0):
+        if weight := self._match(self.exact, bare):
             found = (weight, True)
         elif MISSPELLED_FROM <= len(bare) <= self.longest + EDITS and bare not in self.ordinary:
-            if weight := self._match(self.trie, bare, 0, EDITS):
+            if weight := self._match(self.close, bare):
                 found = (weight, False)
         self[word] = found
         return found
 
-    def _match(self, node: dict, word: str, at: int, edits: int) -> float:
-        """Highest weight of a term below `node` that the rest of the word reaches with at most `edits` edits."""
+    def _match(self, state: Reached, word: str) -> float:
+        """Highest weight of a term that the word reaches from the start `state`.
+
+        A stem counts once an edit has been spent, or from MISSPELLED_FROM letters on.
+        """
         best = 0.0
-        while True:
-            if edits:
-                for letter, child in node.items():
-                    if len(letter) == 1:
-                        best = max(best, self._match(child, word, at, edits - 1))
-                        if at < len(word) and letter != word[at]:
-                            best = max(best, self._match(child, word, at + 1, edits - 1))
-                if at < len(word):
-                    best = max(best, self._match(node, word, at + 1, edits - 1))
-            if "stem" in node and (not edits or at >= MISSPELLED_FROM):
-                best = max(best, node["stem"])
-            if at == len(word):
-                return max(best, node.get("word", 0.0))
-            node = node.get(word[at])
-            if node is None:
+        for at, letter in enumerate(word):
+            if state.late_stem:
+                best = max(best, state.late_stem if at >= MISSPELLED_FROM else state.stem)
+            state = state[letter]
+            if state is None:
                 return best
-            at += 1
+        return max(best, state.word, state.late_stem if len(word) >= MISSPELLED_FROM else state.stem)
 
     def score(self, text: str) -> float:
         """Probability that a text is abusive; 0 without any term.
