@@ -123,6 +123,26 @@ def test_misspelled_and_quoted_terms():
     assert matcher.score("a bl0rghead lamp") < 0.2 and matcher.score("") == 0
 
 
+def edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_misspelled_words_match_brute_force():
+    """Random words over few letters, so that many lie one edit from a term."""
+    rng = random.Random(9)
+    terms = {"".join(rng.choices("abc", k=rng.randint(4, 8))): rng.random() for _ in range(40)}
+    matcher = toxicity.Matcher(toxicity.Lexicon(terms, frozenset()))
+    for _ in range(3000):
+        word = "".join(rng.choices("abc", k=rng.randint(1, 9)))
+        near = [weight for term, weight in terms.items() if edits(term, word) <= 1] if len(word) >= 5 else []
+        assert matcher[word] == ((terms[word], True) if word in terms else (max(near), False) if near else None)
+
+
 def test_lexicon_scores_held_out_documents(spark):
     """Invented toxic documents hold two made-up insults among ordinary words."""
     rng = random.Random(6)
