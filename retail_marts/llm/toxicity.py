@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +36,13 @@ class Lexicon:
 
     A term that ends in `*` is a stem and stands for all words that begin
     with it. `ordinary` words look like terms but occur in clean documents.
+    `misspelled` has the terms whose misspellings tell something even where
+    they stand alone, with the weight of such a word.
     """
 
     terms: dict[str, float]
     ordinary: frozenset[str]
+    misspelled: dict[str, float] = field(default_factory=dict)
 
 
 def held_out() -> Column:
@@ -51,6 +55,10 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
 
     A term counts once per different pair of neighbours, so copies of one
     toxic document don't turn its harmless words into terms.
+
+    A misspelling weighs as much as its term, unless new harmless words are
+    likely to look like it. Their share is judged by the words close to the
+    term that only one clean document has: each was new to all the others.
     """
     usable = labels.where("toxic IS NOT NULL").where(~held_out()).select("doc_id", (F.col("toxic") == 1).alias("toxic"))
     sample = F.broadcast(stored(usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELS)))
@@ -73,29 +81,37 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
              .join(F.broadcast(seen.select("term")), "term").groupBy("term")
              .agg(F.approx_count_distinct("doc_id").alias("clean_docs")))
     n = {r["toxic"]: r["count"] for r in words.groupBy("toxic").count().collect()}
-    odds = ((F.least("toxic_docs", "contexts") + 0.5) / (n.get(True, 0) + 1)) / (
-        (F.coalesce("clean_docs", F.lit(0)) + 0.5) / (n.get(False, 0) + 1))
-    chosen = (seen.join(clean, "term", "left").withColumn("odds", odds).where(F.col("odds") >= MIN_ODDS)
+    share = (F.least("toxic_docs", "contexts") + 0.5) / (n.get(True, 0) + 1)
+    odds = F.col("share") / ((F.coalesce("clean_docs", F.lit(0)) + 0.5) / (n.get(False, 0) + 1))
+    chosen = (seen.join(clean, "term", "left").withColumn("share", share).withColumn("odds", odds).where(F.col("odds") >= MIN_ODDS)
               .orderBy(F.desc("odds"), "term").limit(MAX_TERMS).collect())
     terms_found = {r["term"]: r["odds"] / (DOUBT + r["odds"]) for r in chosen}
     matcher = Matcher(Lexicon(terms_found, frozenset()))
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            close = [w for w in batch["word"].to_pylist() if matcher[w] and not matcher[w][1]]
-            yield pa.RecordBatch.from_arrays([pa.array(close, pa.string())], ["word"])
+            close = [(w, matcher.close_terms(w) if new else []) for w, new in zip(
+                batch["word"].to_pylist(), batch["new"].to_pylist()) if matcher[w] and not matcher[w][1]]
+            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in close], pa.string()), pa.array(
+                [terms for _, terms in close], pa.list_(pa.string()))], ["word", "terms"])
 
-    ordinary = (words.where("NOT toxic").select(F.explode("words").alias("word")).distinct()
-                .mapInArrow(alike, "word string").collect())
-    return Lexicon(terms_found, frozenset(r["word"] for r in ordinary))
+    # Copies of a document repeat its words between the same neighbours.
+    new = (F.min("doc_id") == F.max("doc_id")) | (F.min("at.context") == F.max("at.context"))
+    ordinary = (words.where("NOT toxic").select("doc_id", F.explode(around).alias("at")).groupBy("at.word")
+                .agg(new.alias("new")).mapInArrow(alike, "word string, terms array<string>").collect())
+    new_words = Counter(term for r in ordinary for term in r["terms"])
+    misspelled = {r["term"]: r["share"] * (n.get(False, 0) + 1) / (new_words[r["term"]] + 0.5) for r in chosen}
+    return Lexicon(terms_found, frozenset(r["word"] for r in ordinary),
+                   {term: odds / (DOUBT + odds) for term, odds in misspelled.items() if odds >= MIN_ODDS})
 
 
 class Node:
     """A place in the trie of all terms, with the weight of a word or stem that ends there."""
 
-    __slots__ = ("children", "word", "stem")
+    __slots__ = ("letters", "children", "word", "stem")
 
-    def __init__(self):
+    def __init__(self, letters: str = ""):
+        self.letters = letters
         self.children: dict[str, Node] = {}
         self.word = self.stem = 0.0
 
@@ -145,10 +161,11 @@ class Matcher(dict):
         self.ordinary = lexicon.ordinary
         self.trie = Node()
         self.longest = 0
+        self.misspelled = Matcher(Lexicon(lexicon.misspelled, lexicon.ordinary)) if lexicon.misspelled else None
         for term, weight in lexicon.terms.items():
             node = self.trie
             for letter in term.rstrip("*"):
-                node = node.children.setdefault(letter, Node())
+                node = node.children.setdefault(letter, Node(node.letters + letter))
             if term.endswith("*"):
                 node.stem = weight
             else:
@@ -187,12 +204,25 @@ class Matcher(dict):
                 return best
         return max(best, state.word, state.late_stem if len(word) >= MISSPELLED_FROM else state.stem)
 
+    def close_terms(self, word: str) -> list[str]:
+        """All terms that a misspelled word may stand for."""
+        found, state = set(), self.close
+        for at, letter in enumerate(word):
+            found.update(node.letters + "*" for node, edits in state.places
+                         if node.stem and (at >= MISSPELLED_FROM or not edits))
+            state = state[letter]
+            if state is None:
+                return sorted(found)
+        found.update(node.letters + "*" for node, _ in state.places if node.stem)
+        found.update(node.letters for node, _ in state.places if node.word)
+        return sorted(found)
+
     def score(self, text: str) -> float:
         """Probability that a text is abusive; 0 without any term.
 
         A word counts once, where it last stands. A term between quotation marks counts little. A misspelled one counts
-        only next to a term spelled right: elsewhere it may be a harmless word,
-        so of all such words just one counts, and little.
+        next to a term spelled right, or if harmless words hardly ever look
+        like it. Any other misspelled word gives a low score, and adds nothing to a higher one.
         """
         words = text.lower().split()
         places = {words[i]: i for i, hit in enumerate(map(self.__getitem__, words)) if hit}
@@ -201,13 +231,14 @@ class Matcher(dict):
         for n, (i, (weight, exact)) in enumerate(hits):
             near = any(hits[m][1][1] and abs(i - hits[m][0]) <= WINDOW for m in (n - 1, n + 1) if 0 <= m < len(hits))
             before, after = " ".join(words[max(0, i - WINDOW):i + 1]), " ".join(words[i:i + WINDOW + 1])
-            if any(q in before for q in QUOTES) and any(q in after for q in QUOTES):
-                weight *= QUOTED
+            context = QUOTED if any(q in before for q in QUOTES) and any(q in after for q in QUOTES) else 1
             if exact or near:
-                calm *= 1 - weight * (1 if exact else MISSPELLED)
+                calm *= 1 - weight * context * (1 if exact else MISSPELLED)
+            elif self.misspelled is not None and (telling := self.misspelled[words[i]]):
+                calm *= 1 - telling[0] * context * MISSPELLED
             else:
-                alone = max(alone, weight * MISSPELLED_ALONE)
-        return 1 - calm * (1 - alone)
+                alone = max(alone, weight * context * MISSPELLED_ALONE)
+        return max(1 - calm, alone)
 
 
 def toxicity_scores(docs: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -161,6 +161,23 @@ def test_lexicon_scores_held_out_documents(spark):
     assert toxicity.drop_toxic(docs, labels.limit(0)).count() == 900
 
 
+def test_misspelled_insults_reject_a_text_on_their_own(spark):
+    """Invented labels and made-up insults; the last texts hold only misspelled ones and have no label."""
+    rng = random.Random(7)
+    words = ["lamp", "river", "stone", "paper", "garden", "window", "music", "bread", "cloud", "train"]
+    rows = []
+    for i in range(900):
+        text = rng.choices(words, k=60)
+        for insult in ("blorghead", "snarfling") * (i % 5 == 0):
+            text.insert(rng.randrange(60), insult)
+        rows.append((i, " ".join(text)))
+    rows += [(900, "lamp bl0rghead river stone paper garden window music bread snarfl1ng"), (901, "lamp rivr gardem windwo")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = docs.where("doc_id < 900").select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic"))
+    kept = {r["doc_id"] for r in toxicity.drop_toxic(docs, labels).collect()}
+    assert kept == {i for i in range(900) if i % 5} | {901}
+
+
 def test_archives_round_trip(spark, scratch_dir):
     """Pages with repeated, empty and long payloads and a url with control characters."""
     rng = random.Random(8)
