@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+from bisect import bisect
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -149,6 +151,11 @@ class Reached(dict):
         return after
 
 
+def without_marks(word: str) -> str:
+    """The word without the punctuation around it."""
+    return word if word.isalnum() else word.strip("".join({c for c in word if not c.isalnum()}))
+
+
 class Matcher(dict):
     """Maps a word to (weight, exact) if it is a term or a misspelled one, else to None.
 
@@ -180,7 +187,7 @@ class Matcher(dict):
     def __missing__(self, word: str) -> tuple[float, bool] | None:
         if len(self) > MAX_REMEMBERED:
             self._forget()
-        bare = word.strip("".join({c for c in word if not c.isalnum()})) if not word.isalnum() else word
+        bare = without_marks(word)
         found = None
         if weight := self._match(self.exact, bare):
             found = (weight, True)
@@ -220,25 +227,30 @@ class Matcher(dict):
     def score(self, text: str) -> float:
         """Probability that a text is abusive; 0 without any term.
 
-        A word counts once, where it last stands. A term between quotation marks counts little. A misspelled one counts
+        A word counts once, where it weighs most. A term between quotation marks counts little. A misspelled one counts
         next to a term spelled right, or if harmless words hardly ever look
         like it. Any other misspelled word gives a low score, and adds nothing to a higher one.
         """
         words = text.lower().split()
-        places = {words[i]: i for i, hit in enumerate(map(self.__getitem__, words)) if hit}
-        hits = [(i, self[word]) for word, i in sorted(places.items(), key=lambda place: place[1])]
-        calm, alone = 1.0, 0.0
-        for n, (i, (weight, exact)) in enumerate(hits):
-            near = any(hits[m][1][1] and abs(i - hits[m][0]) <= WINDOW for m in (n - 1, n + 1) if 0 <= m < len(hits))
+        hits = [(i, word, hit) for i, word in enumerate(words) if (hit := self[word])]
+        spelled_right = [i for i, _, (_, exact) in hits if exact]
+        weights: dict[str, float] = defaultdict(float)
+        alone = 0.0
+        for i, word, (weight, exact) in hits:
             before, after = " ".join(words[max(0, i - WINDOW):i + 1]), " ".join(words[i:i + WINDOW + 1])
             context = QUOTED if any(q in before for q in QUOTES) and any(q in after for q in QUOTES) else 1
-            if exact or near:
-                calm *= 1 - weight * context * (1 if exact else MISSPELLED)
-            elif self.misspelled is not None and (telling := self.misspelled[words[i]]):
-                calm *= 1 - telling[0] * context * MISSPELLED
-            else:
-                alone = max(alone, weight * context * MISSPELLED_ALONE)
-        return max(1 - calm, alone)
+            if not exact:
+                next_one = bisect(spelled_right, i)
+                if any(abs(i - at) <= WINDOW for at in spelled_right[max(0, next_one - 1):next_one + 1]):
+                    weight *= MISSPELLED
+                elif self.misspelled is not None and (telling := self.misspelled[word]):
+                    weight = telling[0] * MISSPELLED
+                else:
+                    alone = max(alone, weight * context * MISSPELLED_ALONE)
+                    continue
+            bare = without_marks(word)
+            weights[bare] = max(weights[bare], weight * context)
+        return max(1 - math.prod(1 - weight for weight in weights.values()), alone)
 
 
 def toxicity_scores(docs: DataFrame, lexicon: Lexicon) -> DataFrame:

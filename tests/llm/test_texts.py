@@ -123,6 +123,15 @@ def test_misspelled_and_quoted_terms():
     assert matcher.score("a bl0rghead lamp") < 0.2 and matcher.score("") == 0
 
 
+def test_a_term_counts_where_it_weighs_most():
+    """Made-up insults, once in a harmful place and once in a harmless one, in both orders."""
+    matcher = toxicity.Matcher(toxicity.Lexicon({"blorghead": 0.9, "snarfling": 0.5}, frozenset()))
+    gap = " lamp" * 9 + " "
+    for parts in (("you blorghead", 'he wrote "you blorghead again" once'), ("snarfling bl0rghead", "a bl0rghead lamp")):
+        assert matcher.score(gap.join(parts)) == matcher.score(gap.join(parts[::-1])) > 0.7
+    assert matcher.score("snarfling, snarfling!") == 0.5
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
