@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from bisect import bisect
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -28,7 +29,8 @@ EDITS = 1
 MISSPELLED_FROM = 5      # shorter words are too close to harmless ones
 WINDOW = 6               # words on either side of a term
 QUOTED, MISSPELLED, MISSPELLED_ALONE = 0.3, 0.75, 0.15
-QUOTES = "\"“”„«»"
+# A straight mark opens a quotation unless it ends a word or sentence, as in 5", and closes one unless a word follows.
+QUOTATION = re.compile(r'''(?<![\w.,;:!?])"[^"]*"(?!\w)|“[^“”]*”|„[^„“”]*[“”]|(?<!\S)”[^“”]*”|«[^«»]*»|»[^«»]*«''')
 MAX_REMEMBERED = 100_000
 
 
@@ -156,6 +158,23 @@ def without_marks(word: str) -> str:
     return word if word.isalnum() else word.strip("".join({c for c in word if not c.isalnum()}))
 
 
+def quoted_words(text: str) -> set[int]:
+    """Positions, among all words of the text, of those that begin in a quotation with both of its marks."""
+    quoted: set[int] = set()
+    quotations = QUOTATION.finditer(text)
+    quotation = next(quotations, None)
+    if quotation:
+        for i, word in enumerate(re.finditer(r"\S+", text)):
+            begin = word.start() + word[0].find(without_marks(word[0]))
+            while quotation and quotation.end() <= begin:
+                quotation = next(quotations, None)
+            if not quotation:
+                break
+            if quotation.start() < begin:
+                quoted.add(i)
+    return quoted
+
+
 class Matcher(dict):
     """Maps a word to (weight, exact) if it is a term or a misspelled one, else to None.
 
@@ -227,18 +246,18 @@ class Matcher(dict):
     def score(self, text: str) -> float:
         """Probability that a text is abusive; 0 without any term.
 
-        A word counts once, where it weighs most. A term between quotation marks counts little. A misspelled one counts
+        A word counts once, where it weighs most. A term in a quotation counts little. A misspelled one counts
         next to a term spelled right, or if harmless words hardly ever look
         like it. Any other misspelled word gives a low score, and adds nothing to a higher one.
         """
-        words = text.lower().split()
-        hits = [(i, word, hit) for i, word in enumerate(words) if (hit := self[word])]
+        text = text.lower()
+        hits = [(i, word, hit) for i, word in enumerate(text.split()) if (hit := self[word])]
+        quoted = quoted_words(text) if hits else set()
         spelled_right = [i for i, _, (_, exact) in hits if exact]
         weights: dict[str, float] = defaultdict(float)
         alone = 0.0
         for i, word, (weight, exact) in hits:
-            before, after = " ".join(words[max(0, i - WINDOW):i + 1]), " ".join(words[i:i + WINDOW + 1])
-            context = QUOTED if any(q in before for q in QUOTES) and any(q in after for q in QUOTES) else 1
+            context = QUOTED if i in quoted else 1
             if not exact:
                 next_one = bisect(spelled_right, i)
                 if any(abs(i - at) <= WINDOW for at in spelled_right[max(0, next_one - 1):next_one + 1]):

@@ -132,6 +132,17 @@ def test_a_term_counts_where_it_weighs_most():
     assert matcher.score("snarfling, snarfling!") == 0.5
 
 
+@pytest.mark.parametrize("text, quoted", [
+    ('"Fine," she said. You blorghead! "Leave."', False), ('a 5" lamp, you blorghead, and a 6" one', False),
+    ("“Fine.” You blorghead! “Leave.”", False), ('"You never closed this, blorghead', False),
+    ('"Fine," she said. "You blorghead!"', True), ('he wrote " you blorghead " once', True),
+    ("„Du blorghead“, sagte er", True), ("« blorghead », dit-elle", True)])
+def test_only_terms_inside_a_quotation_are_quoted(text, quoted):
+    """A made-up insult in and between quotations."""
+    matcher = toxicity.Matcher(toxicity.Lexicon({"blorghead": 0.9}, frozenset()))
+    assert matcher.score(text) == pytest.approx(0.27 if quoted else 0.9)
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
