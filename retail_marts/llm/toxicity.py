@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from retail_marts.llm.common import stored, text_or_empty
 
 MAX_LABELS = 20_000      # labelled documents to learn from, at most
-MAX_CANDIDATES = 50_000  # terms looked up in clean documents, at most
-MAX_TERMS = 5_000        # terms of the lexicon, at most
 MIN_CONTEXTS = 3         # different surroundings in which a term must have been seen in toxic documents
 MIN_ODDS = 20.0          # how much likelier a term must be in toxic documents
 STEM_LENGTHS = (4, 5, 6, 7, 8)
@@ -69,26 +67,27 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     words = stored(docs.join(sample, "doc_id").select(
         "doc_id", "toxic", F.filter(F.split(F.lower(text_or_empty()), r"[^\p{L}\p{N}]*\s+[^\p{L}\p{N}]*"),
                                     lambda w: w != "").alias("words")))
-    word = F.col("at.word")
-    terms = F.array(word, *[F.when(F.char_length(word) > n, F.concat(F.substring(word, 1, n), F.lit("*")))
-                            for n in STEM_LENGTHS])
+
+    def terms_of(word: Column) -> Column:
+        stems = [F.when(F.char_length(word) > n, F.concat(F.substring(word, 1, n), F.lit("*"))) for n in STEM_LENGTHS]
+        return F.array(word, *stems)
+
     around = F.transform("words", lambda w, i: F.struct(w.alias("word"), F.xxhash64(
         F.get("words", i - 1), F.get("words", i + 1)).alias("context")))
     seen = (words.where("toxic").select("doc_id", F.explode(around).alias("at"))
-            .select("doc_id", "at.context", F.explode(terms).alias("term")).where("char_length(term) > 3")
+            .select("doc_id", "at.context", F.explode(terms_of(F.col("at.word"))).alias("term"))
+            .where("char_length(term) > 3")
             .groupBy("term").agg(F.approx_count_distinct("context").alias("contexts"),
                                  F.approx_count_distinct("doc_id").alias("toxic_docs"))
-            .where(F.col("contexts") >= MIN_CONTEXTS).orderBy(F.desc("contexts"), "term").limit(MAX_CANDIDATES))
-    seen = stored(seen)
-    clean = (words.where("NOT toxic").select("doc_id", F.explode(F.array_distinct("words")).alias("word"))
-             .select("doc_id", F.struct("word").alias("at")).select("doc_id", F.explode(terms).alias("term"))
-             .join(F.broadcast(seen.select("term")), "term").groupBy("term")
-             .agg(F.approx_count_distinct("doc_id").alias("clean_docs")))
+            .where(F.col("contexts") >= MIN_CONTEXTS))
+    of_document = F.array_distinct(F.flatten(F.transform(F.array_distinct("words"), terms_of)))
+    clean = (words.where("NOT toxic").select(F.explode(of_document).alias("term")).where("char_length(term) > 3")
+             .groupBy("term").agg(F.count("*").alias("clean_docs")))
     n = {r["toxic"]: r["count"] for r in words.groupBy("toxic").count().collect()}
     share = (F.least("toxic_docs", "contexts") + 0.5) / (n.get(True, 0) + 1)
     odds = F.col("share") / ((F.coalesce("clean_docs", F.lit(0)) + 0.5) / (n.get(False, 0) + 1))
-    chosen = (seen.join(clean, "term", "left").withColumn("share", share).withColumn("odds", odds).where(F.col("odds") >= MIN_ODDS)
-              .orderBy(F.desc("odds"), "term").limit(MAX_TERMS).collect())
+    chosen = (seen.join(clean, "term", "left").withColumn("share", share).withColumn("odds", odds)
+              .where(F.col("odds") >= MIN_ODDS).collect())
     terms_found = {r["term"]: r["odds"] / (DOUBT + r["odds"]) for r in chosen}
     matcher = Matcher(Lexicon(terms_found, frozenset()))
 

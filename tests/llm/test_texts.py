@@ -198,6 +198,17 @@ def test_misspelled_insults_reject_a_text_on_their_own(spark):
     assert kept == {i for i in range(900) if i % 5} | {901}
 
 
+def test_a_large_vocabulary_is_learned_whole(spark):
+    """Invented toxic documents with 1,500 random words that no clean one has."""
+    rng = random.Random(8)
+    insults = sorted({"".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(1500)})
+    rows = [(i, " ".join(rng.sample(insults, 300) if i % 4 == 0 else rng.choices(["lamp", "river", "stone"], k=20)))
+            for i in range(800)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    assert set(insults) <= set(toxicity.learn_lexicon(docs, labels).terms)
+
+
 def test_archives_round_trip(spark, scratch_dir):
     """Pages with repeated, empty and long payloads and a url with control characters."""
     rng = random.Random(8)
