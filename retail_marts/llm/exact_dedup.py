@@ -39,7 +39,7 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     """
     digests = stored(docs.select(
         "doc_id",
-        F.unhex(F.sha2(F.regexp_replace(text_or_empty(), SPACE + "+", ""), 256)).alias("digest"),
+        _digest().alias("digest"),
         F.char_length(text_or_empty()).alias("chars")))
     total = digests.count()
     maybe_repeated = _probed(digests, total)
@@ -56,6 +56,10 @@ def exact_groups(docs: DataFrame) -> DataFrame:
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.regexp_replace(text_or_empty(), SPACE + "+", ""), 256))
+
+
 def _probed(digests: DataFrame, total: int) -> DataFrame:
     """Adds `repeated`: false only where the filter proves that the digest is unique."""
     cells = 1 << 15
@@ -80,6 +84,10 @@ def _probed(digests: DataFrame, total: int) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    dropped = exact_groups(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The documents that stay, with all their columns; a row that is given several times stays once."""
+    copies = stored(exact_groups(docs).where("group_size > 1"))
+    kept = docs.join(copies.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = stored(copies.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    merged = (kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id", _digest().alias("digest"))
+              .agg(F.max_by(F.struct(*docs.columns), F.char_length(text_or_empty())).alias("row")).select("row.*"))
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(merged)

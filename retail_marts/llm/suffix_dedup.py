@@ -310,7 +310,8 @@ def without_repeats(docs: DataFrame, size: int = REPEAT_BYTES) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
 
     texts = repeated_passages(docs, size).select("doc_id", "kept").mapInArrow(readable, "doc_id long, text string")
-    joined = docs.drop("text").join(texts, "doc_id")
+    # Each text finds one row, so that a document given twice doesn't come back four times.
+    joined = docs.drop("text").dropDuplicates(["doc_id"]).join(texts, "doc_id")
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.char_length("text").cast("long"))
     return joined.select(*docs.columns)

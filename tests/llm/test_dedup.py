@@ -52,6 +52,13 @@ def test_dropping_copies_keeps_all_columns(spark):
     assert sorted(exact_dedup.drop_exact_copies(docs).collect()) == [(1, "a b", 5), (3, None, None)]
 
 
+def test_a_row_given_twice(spark):
+    rows = [(1, "a b", 5), (1, "a b", 5), (2, "ab ", 6), (2, "ab ", 6), (3, None, 7), (3, None, 7), (4, "c", 8)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", size int")
+    assert sorted(exact_dedup.drop_exact_copies(docs).collect()) == [(1, "a b", 5), (3, None, 7), (4, "c", 8)]
+    assert sorted(r["doc_id"] for r in suffix_dedup.without_repeats(docs).collect()) == [1, 1, 2, 2, 3, 3, 4]
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
