@@ -69,7 +69,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")])
 
 
-def learn_rules(labelled: DataFrame, max_rules: int = 4, max_conditions: int = 3, cuts: int = 20,
+def learn_rules(labelled: DataFrame, max_conditions: int = 3, cuts: int = 20,
                 min_precision: float = 0.95, min_rows: int = 20) -> list[list[Condition]]:
     """Rules that recognise bad documents, by sequential covering.
 
@@ -77,6 +77,7 @@ def learn_rules(labelled: DataFrame, max_rules: int = 4, max_conditions: int = 3
     rows are ignored). Each rule grows one threshold condition at a time on
     two thirds of the rows, is pruned back to the prefix that does best on the
     other third, and then takes the rows that it covers out of the running.
+    This ends when no further rule is found; each covers `min_rows` bad rows.
     Only counts per feature and threshold interval, a fixed number of them,
     reach the driver. Without usable labels the list is empty.
     """
@@ -90,10 +91,7 @@ def learn_rules(labelled: DataFrame, max_rules: int = 4, max_conditions: int = 3
     edges = {n: sorted(set(found[n] or [])) for n in names}
     rules: list[list[Condition]] = []
     left = rows
-    for _ in range(max_rules):
-        rule = _grow(left, edges, max_conditions, min_precision, min_rows)
-        if not rule:
-            break
+    while rule := _grow(left, edges, max_conditions, min_precision, min_rows):
         rules.append(rule)
         left = left.where(~_all(rule))
     return rules

@@ -92,6 +92,17 @@ def test_rules_find_the_planted_fault(spark):
     assert all(r["kept"] for r in quality_rules.judge_quality(docs, labels.limit(0)).collect())
 
 
+def test_every_kind_of_junk_gets_a_rule(spark):
+    """Invented statistics: good texts are alike, and six kinds of bad ones differ in one count each."""
+    usual = {"n_words": 100, "word_chars": 500, "n_symbols": 0, "n_dup_lines": 0, "n_repeat_words": 0}
+    kinds = [{"n_words": 900, "word_chars": 4500}, {"word_chars": 2000}, {"word_chars": 100}, {"n_symbols": 90},
+             {"n_dup_lines": 9}, {"n_repeat_words": 40}]
+    rows = [(i, int(i % 12 >= 6), *(usual | (kinds[i % 12] if i % 12 < 6 else {})).values()) for i in range(1800)]
+    labelled = spark.createDataFrame(rows, "doc_id long, quality int, " + ", ".join(f"{name} long" for name in usual))
+    judged = labelled.withColumn("kept", quality_rules.verdict(quality_rules.learn_rules(labelled)))
+    assert judged.where("kept != (quality = 1)").count() == 0
+
+
 def test_best_path_of_a_reply_tree(spark):
     rows = [(1, 1, None, "user", "hi", 0.0), (1, 2, 1, "assistant", "bad", 1.0), (1, 3, 1, "assistant", "good", 5.0),
             (1, 4, 3, "user", None, 5.0), (2, 1, None, None, "<|end|>\n\\", None)]
