@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_marts.llm import bpe, exact_dedup, packing, quality_rules, simhash, site_lines, suffix_dedup, toxicity, warc
+from retail_marts.llm import (bpe, exact_dedup, neighbour_quality, packing, quality_rules, simhash, site_lines,
+                             suffix_dedup, toxicity, warc)
 from retail_marts.llm.common import new_shared_folder
 
 
@@ -73,3 +74,12 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text of every page without the boilerplate lines of its site."""
     return site_lines.without_boilerplate(table(spark, source_dir, "pages"))
+
+
+def neighbour_votes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document, voted by its nearest labelled neighbours that are not held out."""
+    docs, labels = table(spark, source_dir, "documents"), table(spark, source_dir, "labels")
+    voters = neighbour_quality.learn_voters(docs, labels.where(~toxicity.held_out()))
+    return neighbour_quality.quality_scores(docs, voters).select(
+        "doc_id", toxicity.held_out().alias("held_out"), "score",
+        (F.col("score") >= neighbour_quality.GOOD_FROM).cast("int").alias("predicted"))
