@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,15 +26,27 @@ STEPS = 256
 # Pieces of one length are ranked in this many parts, so that no task ranks them all.
 RANK_PARTS = 1024
 
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 600_000
+
+# How the vocabulary splits a text in small Latin letters, and what makes a text need the tokenizer's whole way.
+_LATIN = sorted({letter for i in range(0x250) for letter in chr(i) + chr(i).lower()})
+_LETTERS, _NUMBERS = ("".join(filter(kind, _LATIN)) for kind in (str.isalpha, str.isnumeric))
+LETTERS_OR_SIGNS = re.compile(rf"[{_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)|[{_NUMBERS}]|[^\s{_LETTERS}{_NUMBERS}]+")
+NOT_PLAIN = re.compile("<\\||[^\t-\r -~\u00a1-\u00ac\u00ae-\u024f]")
+# Byte-level vocabularies write bytes without a visible character as the letters from U+0100 on.
+VISIBLE = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 255 and b != 173))}
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLAN_SCHEMA = "length long, first long, n long, first_sequence long, offset long"
 
 
 class WordIds(dict):
-    """Maps each space-separated word to its token ids, as the bytes of 32-bit integers.
+    """Maps pieces of text to their token ids, as the bytes of 32-bit integers.
 
-    For vocabularies that drop white space and never merge across it.
+    For vocabularies that drop white space, never merge across it and split
+    the rest into LETTERS_OR_SIGNS. Texts in Latin letters are split that way
+    here. Other scripts may change in form first, so their words take the
+    tokenizer's whole way. Of a full memory the pieces used least recently are
+    forgotten.
     """
 
     def __init__(self, path: str):
@@ -40,22 +54,29 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokenize = self.tokenizer.model.tokenize
+        self.older: dict[str, bytes] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) > MAX_REMEMBERED:
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) > MAX_REMEMBERED // 2:
+            self.older = dict(self)
             self.clear()
-        lower = "".join(map(str.lower, word))  # letter by letter, as the tokenizer does
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
-            found = self[word[:-1]] + self[word[-1]]
-        elif word != lower and word.isalpha() and lower.isalpha():
-            found = self[lower]
-        else:
-            found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = found
+        found = self.older.get(piece)
+        if found is None:
+            visible = piece if piece.isascii() else piece.encode().decode("latin-1").translate(VISIBLE)
+            found = array("I", [token.id for token in self.tokenize(visible)]).tobytes()
+        self[piece] = found
         return found
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        if not NOT_PLAIN.search(text):
+            return b"".join(map(self.__getitem__, LETTERS_OR_SIGNS.findall(text.lower())))
+        return b"".join(map(self._word, text.replace("\n", " ").split(" ")))
+
+    def _word(self, word: str) -> bytes:
+        if not NOT_PLAIN.search(word):
+            return b"".join(map(self.__getitem__, LETTERS_OR_SIGNS.findall(word.lower())))
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
