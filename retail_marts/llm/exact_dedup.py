@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retail_marts.llm.common import SPACE, stored, text_or_empty, with_group_facts
-
-CELLS_PER_DOCUMENT = 8
-MAX_CELLS = 1 << 27  # 16 MB a filter, whatever the size of the corpus
-PROBES = 2
+from retail_marts.llm.common import (MAX_CELLS, SPACE, key_filter, stored, text_or_empty, with_group_facts,
+                                     with_hit)
 
 EXACT_GROUPS_SQL = r"""
 WITH d AS (
@@ -25,24 +22,25 @@ FROM d WINDOW w AS (PARTITION BY text_sha256 ORDER BY chars DESC, doc_id)
 """
 
 
-def exact_groups(docs: DataFrame) -> DataFrame:
+def exact_groups(docs: DataFrame, max_cells: int = MAX_CELLS) -> DataFrame:
     """Which documents are equal once white space is deleted, and which one of each group stays.
 
     Of equal texts the longest original stays, then the smallest doc_id. A
     null text counts as empty, and all empty texts are equal. Returns one row
     per document: doc_id, keep_id, group_size, kept, text_sha256.
 
-    The first pass counts digests in the cells of a Bloom filter of bounded
-    size. In the second pass a document whose cells were hit once is unique
-    and goes straight to the result; only the others are grouped by digest.
-    A full filter sends more rows through the grouping but changes no result.
+    The first pass counts digests in the cells of a Bloom filter of at most
+    `max_cells` cells a probe. In the second pass a document whose cells were
+    hit once is unique and goes straight to the result; only the others are
+    grouped by digest. A full filter sends more rows through the grouping but
+    changes no result.
     """
     digests = stored(docs.select(
         "doc_id",
         _digest().alias("digest"),
         F.char_length(text_or_empty()).alias("chars")))
     total = digests.count()
-    maybe_repeated = _probed(digests, total)
+    maybe_repeated = with_hit(digests, "digest", key_filter(digests, "digest", total, 2, max_cells), "repeated")
     unique = maybe_repeated.where(~F.col("repeated")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest")
     repeated = maybe_repeated.where("repeated").select("doc_id", "digest", "chars")
@@ -60,34 +58,18 @@ def _digest() -> Column:
     return F.unhex(F.sha2(F.regexp_replace(text_or_empty(), SPACE + "+", ""), 256))
 
 
-def _probed(digests: DataFrame, total: int) -> DataFrame:
-    """Adds `repeated`: false only where the filter proves that the digest is unique."""
-    cells = 1 << 15
-    while cells < min(MAX_CELLS, CELLS_PER_DOCUMENT * total):
-        cells *= 2
-
-    def cell(probe: int) -> Column:
-        return F.pmod(F.xxhash64("digest", F.lit(probe)), F.lit(cells)) + probe * cells + 1
-
-    hits = (digests.select(F.explode(F.array(*[cell(p) for p in range(PROBES)])).alias("cell"))
-            .groupBy("cell").count().where("count > 1"))
-    filters = F.broadcast(stored(hits.groupBy(F.bitmap_bucket_number("cell").alias("page"))
-                                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits"))))
-    out = digests.withColumn("repeated", F.lit(True))
-    for probe in range(PROBES):
-        place = F.bitmap_bit_position(cell(probe))
-        byte = F.conv(F.hex(F.substring(F.col("bits"), (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10)
-        hit = F.shiftrightunsigned(byte.cast("int"), 0).bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) > 0
-        out = (out.withColumn("page", F.bitmap_bucket_number(cell(probe))).join(filters, "page", "left")
-               .withColumn("repeated", F.col("repeated") & F.coalesce(hit, F.lit(False))).drop("page", "bits"))
-    return out
-
-
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns; a row that is given several times stays once."""
-    copies = stored(exact_groups(docs).where("group_size > 1"))
-    kept = docs.join(copies.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-    repeated = stored(copies.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    merged = (kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id", _digest().alias("digest"))
-              .agg(F.max_by(F.struct(*docs.columns), F.char_length(text_or_empty())).alias("row")).select("row.*"))
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(merged)
+    """The documents that stay, with all their columns; a row that is given several times stays once.
+
+    Only members of groups, and a few rows that the filter can't tell from
+    them, are shuffled.
+    """
+    groups = stored(exact_groups(docs).where("group_size > 1").groupBy("doc_id", F.unhex("text_sha256").alias("digest"))
+                    .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("times")).where("times > 1 OR NOT kept"))
+    suspected = with_hit(docs, "doc_id", key_filter(groups, "doc_id", groups.count()), "_copied")
+    members = (suspected.where("_copied").select(F.struct(*docs.columns).alias("row"), "doc_id", _digest().alias("digest"),
+                                                 F.char_length(text_or_empty()).alias("chars"))
+               .join(groups, ["doc_id", "digest"], "left").where("kept IS NULL OR kept"))
+    merged = members.where("times > 1").groupBy("doc_id", "digest").agg(F.max_by("row", "chars").alias("row"))
+    return (suspected.where("NOT _copied").select(*docs.columns)
+            .unionByName(members.where("times IS NULL").select("row.*")).unionByName(merged.select("row.*")))

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_marts.llm.common import stored, with_group_facts
+from retail_marts.llm.common import stored, with_group_facts, without_ids
 from retail_marts.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -148,6 +148,8 @@ def _grow_clusters(prints: np.ndarray, node: np.ndarray, max_bits: int, a: list,
 
 
 def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest doc_id of each group, with all its columns."""
-    dropped = near_groups(docs, words, max_bits).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest doc_id of each group, with all its columns.
+
+    Rows that share this doc_id all stay.
+    """
+    return without_ids(docs, near_groups(docs, words, max_bits).where("doc_id <> component_id"))

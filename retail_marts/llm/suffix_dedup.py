@@ -32,10 +32,10 @@ from retail_marts.llm.common import stored
 from retail_marts.llm.repeats import GRAM, Fragments, find_fragments, fragment_codes, fragment_rows, maximal_repeats
 
 REPEAT_BYTES = 50
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 8_000_000
 BUCKET_BYTES = 24_000_000
 
-BLOCK_SCHEMA = "block long, doc_ids binary, ends binary, text binary, n_bytes long"
+BLOCK_SCHEMA = "block long, doc_ids binary, ends binary, text binary, others binary, n_bytes long"
 MESSAGE_SCHEMA = "bucket int, block long, message binary"
 
 
@@ -55,43 +55,60 @@ def unpack_arrays(data: bytes) -> list[np.ndarray]:
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
-    """Documents in rows of up to BLOCK_BYTES of joined text; a longer document has a row of its own."""
+    """Documents in rows of up to BLOCK_BYTES of joined text; a longer document has a row of its own.
+
+    `others` holds all further columns of `docs`.
+    """
+    further = [name for name in docs.columns if name not in ("doc_id", "text")]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         ids: list[int] = []
         texts: list[bytes] = []
+        others: list[pa.RecordBatch] = []
 
         def block() -> pa.RecordBatch:
             ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
             row = [[number], [np.array(ids, np.int64).tobytes()], [ends.tobytes()],
-                   [zstandard.compress(b"".join(texts), 3)], [int(ends[-1])]]
+                   [zstandard.compress(b"".join(texts), 3)], [_packed_columns(others) if further else b""], [int(ends[-1])]]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(row, (
-                pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.int64()))],
-                ["block", "doc_ids", "ends", "text", "n_bytes"])
+                pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.binary(), pa.int64()))],
+                ["block", "doc_ids", "ends", "text", "others", "n_bytes"])
 
         held = 0
         for batch in batches:
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            rest, begin = batch.select(further), 0
+            for i, (doc, text) in enumerate(zip(batch["doc_id"].to_pylist(), batch["text"])):
                 raw = (text.as_py() or "").encode()
                 if ids and held + len(raw) > BLOCK_BYTES:
+                    others.append(rest.slice(begin, i - begin))
                     yield block()
-                    number, held = number + 1, 0
-                    ids.clear()
-                    texts.clear()
+                    number, held, begin = number + 1, 0, i
+                    for kept in (ids, texts, others):
+                        kept.clear()
                 ids.append(doc)
                 texts.append(raw)
                 held += len(raw)
+            others.append(rest.slice(begin))
         if ids:
             yield block()
 
-    return docs.select("doc_id", "text").mapInArrow(run, BLOCK_SCHEMA)
+    return docs.select("doc_id", "text", *further).mapInArrow(run, BLOCK_SCHEMA)
+
+
+def _packed_columns(batches: list[pa.RecordBatch]) -> bytes:
+    out = io.BytesIO()
+    with pa.ipc.new_stream(out, batches[0].schema) as stream:
+        for batch in batches:
+            stream.write_batch(batch)
+    return zstandard.compress(out.getvalue(), 3)
 
 
 class Block:
     """One block in a task, with what earlier answers say about it."""
 
     def __init__(self, row: dict, buckets: int, size: int):
-        self.number, self.buckets, self.size = row["block"], buckets, size
+        self.number, self.buckets, self.size, self.others = row["block"], buckets, size, row["others"]
         self.doc_ids = np.frombuffer(row["doc_ids"], np.int64)
         self.ends = np.frombuffer(row["ends"], np.int64)
         self.text = np.frombuffer(zstandard.decompress(row["text"]) if row["n_bytes"] else b"", np.uint8)
@@ -136,38 +153,40 @@ def repeated_passages(docs: DataFrame, size: int = REPEAT_BYTES) -> DataFrame:
     judged on the input. Returns doc_id, n_bytes, spans (start and length of
     the removed runs) and kept (binary). Null and short texts stay as they are.
     """
-    def result(block: Block, repeats: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-        starts, stops = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for start, length, document, lowest, _ in repeats:
-            later = lowest < block.doc_ids[document]
-            starts.append(start[later])
-            stops.append((start + length)[later])
-        start, stop = np.concatenate(starts), np.concatenate(stops)
-        order = np.argsort(start, kind="stable")
-        start, stop = start[order], np.maximum.accumulate(stop[order])
-        document = block.documents(start)
-        new = np.concatenate(([True], (start[1:] > stop[:-1]) | (document[1:] != document[:-1])))[:len(start)]
-        first = np.flatnonzero(new)
-        start, stop = start[first], stop[np.append(first[1:], len(stop)) - 1] if len(first) else stop
-        borders = np.searchsorted(document[first], np.arange(len(block.ends) + 1))
-        text, begin = block.text.tobytes(), 0
-        rows: list[tuple] = []
-        for i, end in enumerate(block.ends.tolist()):
-            at, kept, spans = begin, [], []
-            for a, b in zip(start[borders[i]:borders[i + 1]].tolist(), stop[borders[i]:borders[i + 1]].tolist()):
-                kept.append(text[at:a])
-                spans.append({"start": a - begin, "length": b - a})
-                at = b
-            rows.append((int(block.doc_ids[i]), end - begin, spans, b"".join([*kept, text[at:end]])))
-            begin = end
-            if len(rows) == 1000 or i == len(block.ends) - 1:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
-                    pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())])),
-                    pa.binary()))], ["doc_id", "n_bytes", "spans", "kept"])
-                rows = []
-
-    return _exchange(docs, size, result, "doc_id long, n_bytes long, spans array<struct<start:bigint,length:bigint>>, "
-                     "kept binary", every=False)
+    return _exchange(docs.select("doc_id", "text"), size, _kept_texts,
+                     "doc_id long, n_bytes long, spans array<struct<start:bigint,length:bigint>>, kept binary", every=False)
+
+
+def _kept_texts(block: Block, repeats: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """The result of `repeated_passages` for one block, in the order of its documents."""
+    starts, stops = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for start, length, document, lowest, _ in repeats:
+        later = lowest < block.doc_ids[document]
+        starts.append(start[later])
+        stops.append((start + length)[later])
+    start, stop = np.concatenate(starts), np.concatenate(stops)
+    order = np.argsort(start, kind="stable")
+    start, stop = start[order], np.maximum.accumulate(stop[order])
+    document = block.documents(start)
+    new = np.concatenate(([True], (start[1:] > stop[:-1]) | (document[1:] != document[:-1])))[:len(start)]
+    first = np.flatnonzero(new)
+    start, stop = start[first], stop[np.append(first[1:], len(stop)) - 1] if len(first) else stop
+    borders = np.searchsorted(document[first], np.arange(len(block.ends) + 1))
+    text, begin = block.text.tobytes(), 0
+    rows: list[tuple] = []
+    for i, end in enumerate(block.ends.tolist()):
+        at, kept, spans = begin, [], []
+        for a, b in zip(start[borders[i]:borders[i + 1]].tolist(), stop[borders[i]:borders[i + 1]].tolist()):
+            kept.append(text[at:a])
+            spans.append({"start": a - begin, "length": b - a})
+            at = b
+        rows.append((int(block.doc_ids[i]), end - begin, spans, b"".join([*kept, text[at:end]])))
+        begin = end
+        if len(rows) == 1000 or i == len(block.ends) - 1:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
+                pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())])),
+                pa.binary()))], ["doc_id", "n_bytes", "spans", "kept"])
+            rows = []
 
 
 def repeat_groups(docs: DataFrame, size: int = REPEAT_BYTES) -> DataFrame:
@@ -184,11 +203,11 @@ def repeat_groups(docs: DataFrame, size: int = REPEAT_BYTES) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (
                 group, block.doc_ids[document], start - begin, length)], ["repeat_id", "doc_id", "start", "length"])
 
-    return _exchange(docs, size, result, "repeat_id long, doc_id long, start long, length long", every=True)
+    return _exchange(docs.select("doc_id", "text"), size, result, "repeat_id long, doc_id long, start long, length long", every=True)
 
 
-def _exchange(docs: DataFrame, size: int, result, schema: str, every: bool) -> DataFrame:
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+def _exchange(docs: DataFrame, size: int, result, schema: str | StructType, every: bool) -> DataFrame:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     blocks = stored(text_blocks(docs))
     total = blocks.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
     buckets = int(total // BUCKET_BYTES) + 8
@@ -302,16 +321,20 @@ def _by_bucket(answers: pa.Table) -> dict[int, bytes]:
 def without_repeats(docs: DataFrame, size: int = REPEAT_BYTES) -> DataFrame:
     """The documents with repeated passages cut out of `text`; `n_chars` follows where it exists.
 
-    A character that loses some of its bytes goes as a whole.
+    A character that loses some of its bytes goes as a whole. All other columns travel with the texts.
     """
-    def readable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    schema = to_arrow_schema(docs.schema)
+
+    def result(block: Block, repeats: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        others = pa.ipc.open_stream(zstandard.decompress(block.others)).read_all() if block.others else None
+        at = 0
+        for batch in _kept_texts(block, repeats):
             texts = [t.as_py().decode("utf-8", "ignore") for t in batch["kept"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
-
-    texts = repeated_passages(docs, size).select("doc_id", "kept").mapInArrow(readable, "doc_id long, text string")
-    # Each text finds one row, so that a document given twice doesn't come back four times.
-    joined = docs.drop("text").dropDuplicates(["doc_id"]).join(texts, "doc_id")
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.char_length("text").cast("long"))
-    return joined.select(*docs.columns)
+            made = {"doc_id": batch["doc_id"], "text": pa.array(texts, pa.string()),
+                    "n_chars": pa.array([len(t) for t in texts], pa.int64())}
+            columns = [made[f.name] if f.name in made else others[f.name].slice(at, len(texts)).combine_chunks()
+                       for f in schema]
+            at += len(texts)
+            yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    return _exchange(docs, size, result, docs.schema, every=False)

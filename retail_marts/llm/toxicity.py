@@ -64,7 +64,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """
     usable = labels.where("toxic IS NOT NULL").where(~held_out()).select("doc_id", (F.col("toxic") == 1).alias("toxic"))
     sample = F.broadcast(stored(usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELS)))
-    words = stored(docs.join(sample, "doc_id").select(
+    words = stored(docs.select("doc_id", "text").join(sample, "doc_id").select(
         "doc_id", "toxic", F.filter(F.split(F.lower(text_or_empty()), r"[^\p{L}\p{N}]*\s+[^\p{L}\p{N}]*"),
                                     lambda w: w != "").alias("words")))
 
@@ -123,10 +123,12 @@ class Reached(dict):
     """State of the Levenshtein automaton run over the trie; maps the next letter of a word to the state after it.
 
     `places` are the trie nodes that the letters so far lead to, each with the
-    edits still allowed. States after a letter are built when first asked for.
+    edits still allowed. `swapped` are nodes behind two letters in the wrong
+    order, of which the word has brought one and owes the other. States after
+    a letter are built when first asked for.
     """
 
-    def __init__(self, places: set[tuple[Node, int]]):
+    def __init__(self, places: set[tuple[Node, int]], swapped: set[tuple[Node, int, str]] = frozenset()):
         super().__init__()
         open_places = list(places)
         while open_places:  # letters that the word leaves out
@@ -135,20 +137,25 @@ class Reached(dict):
                 skipped = {(child, edits - 1) for child in node.children.values()} - places
                 places |= skipped
                 open_places += skipped
-        self.places = places
+        self.places, self.swapped = places, swapped
         self.word = max((node.word for node, _ in places), default=0.0)
         self.late_stem = max((node.stem for node, _ in places), default=0.0)
         self.stem = max((node.stem for node, edits in places if not edits), default=0.0)
 
     def __missing__(self, letter: str) -> Reached | None:
-        places = set()
+        places = {(node, edits) for node, edits, owed in self.swapped if owed == letter}
+        swapped = set()
         for node, edits in self.places:
             if child := node.children.get(letter):
                 places.add((child, edits))
             if edits:
                 places.add((node, edits - 1))
-                places.update((child, edits - 1) for own, child in node.children.items() if own != letter)
-        self[letter] = after = Reached(places) if places else None
+                for own, child in node.children.items():
+                    if own != letter:
+                        places.add((child, edits - 1))
+                        if behind := child.children.get(letter):
+                            swapped.add((behind, edits - 1, own))
+        self[letter] = after = Reached(places, swapped) if places or swapped else None
         return after
 
 
@@ -285,6 +292,11 @@ def toxicity_scores(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are not predicted to be toxic, with all their columns."""
-    toxic = toxicity_scores(docs, learn_lexicon(docs, labels)).where("predicted = 1").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    """The rows that are not predicted to be toxic, with all their columns, filtered where they are read."""
+    matcher = Matcher(learn_lexicon(docs, labels))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([matcher.score(t.as_py() or "") < TOXIC_FROM for t in batch["text"]], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from retail_marts.llm import components, exact_dedup, simhash, suffix_dedup
+from retail_marts.llm import common, components, exact_dedup, simhash, suffix_dedup
 from retail_marts.llm.exact_dedup import EXACT_GROUPS_SQL
 
 SCHEMA = "doc_id long, text string"
@@ -43,10 +43,19 @@ def test_exact_groups_match_sql(spark):
 def test_exact_groups_with_a_full_filter(spark, monkeypatch):
     docs = spark.createDataFrame(texts(60), SCHEMA)
     want = sorted(exact_dedup.exact_groups(docs).collect())
-    monkeypatch.setattr(exact_dedup, "CELLS_PER_DOCUMENT", 0)
+    monkeypatch.setattr(common, "CELLS_PER_KEY", 0)
     assert sorted(exact_dedup.exact_groups(docs).collect()) == want
 
 
+def test_without_ids_drops_exactly_those(spark, monkeypatch):
+    docs = spark.createDataFrame([(i % 500, str(i)) for i in range(900)] + [(None, "x")], SCHEMA)
+    gone = spark.createDataFrame([(i,) for i in range(0, 700, 7)] * 2, "doc_id long")
+    for cells in (0, 8):
+        monkeypatch.setattr(common, "CELLS_PER_KEY", cells)
+        assert sorted(r["text"] for r in common.without_ids(docs, gone).collect()) == sorted(
+            [str(i) for i in range(900) if i % 500 % 7] + ["x"])
+
+
 def test_dropping_copies_keeps_all_columns(spark):
     docs = spark.createDataFrame([(1, "a b", 5), (2, "ab ", 6), (3, None, None)], SCHEMA + ", kept int")
     assert sorted(exact_dedup.drop_exact_copies(docs).collect()) == [(1, "a b", 5), (3, None, None)]

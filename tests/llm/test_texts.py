@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 
@@ -57,6 +58,16 @@ def test_packing_places_every_token_once(spark):
     assert sum(len(r["ids"]) for r in made.collect()) == sum(n for _, n, _ in want.values())
 
 
+def test_word_ids_equal_the_tokenizer():
+    """Random words, and all letters that turn into a letter and a mark, next to punctuation."""
+    coder, rng = packing.WordIds(path("word_bpe_49k.json")), random.Random(1)
+    pool = [*map(chr, range(32, 0x260)), *"ſKé’\n\t中🙂", "́", "<|endoftext|>", "'s", "'LL", *"abcdefghij" * 20]
+    texts = ["".join(rng.choices(pool, k=rng.randint(0, 12))) for _ in range(5000)]
+    split = [c for c in map(chr, range(0x30000)) if c.isalpha() and len(unicodedata.normalize("NFC", c)) > 1]
+    for text in texts + [c + mark for c in split for mark in ",."]:
+        assert coder.encode(text) == np.array(coder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 @pytest.mark.parametrize("histogram", [{}, {2048: 5}, {1: 5000}, {1000: 1000, 1025: 3}, None])
 def test_plan_uses_few_sequences(histogram):
     if histogram is None:
@@ -129,7 +140,7 @@ def test_misspelled_and_quoted_terms():
     """Made-up insults stand for real ones."""
     matcher = toxicity.Matcher(toxicity.Lexicon({"blorghead": 0.9, "snarf*": 0.9}, frozenset({"blorgheat"})))
     assert matcher["blorghead!"] == (0.9, True) and matcher["snarfing"] == (0.9, True)
-    assert matcher["bl0rghead"] == (0.9, False) and matcher["blorgheat"] is None and matcher["lamp"] is None
+    assert matcher["blorghaed"] == matcher["bl0rghead"] == (0.9, False) and matcher["blorgheat"] is None and matcher["lamp"] is None
     assert matcher.score("you blorghead") > 0.7 > matcher.score('he wrote "you blorghead" once')
     assert matcher.score("a bl0rghead lamp") < 0.2 and matcher.score("") == 0
 
@@ -155,12 +166,16 @@ def test_only_terms_inside_a_quotation_are_quoted(text, quoted):
 
 
 def edits(a: str, b: str) -> int:
-    row = list(range(len(b) + 1))
+    """Least number of letters to add, leave out, replace or swap with their neighbour."""
+    rows = [list(range(len(b) + 1))]
     for i, x in enumerate(a, 1):
-        before, row[0] = row[0], i
+        rows.append([i])
         for j, y in enumerate(b, 1):
-            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
-    return row[-1]
+            least = min(rows[i - 1][j] + 1, rows[i][j - 1] + 1, rows[i - 1][j - 1] + (x != y))
+            if i > 1 and j > 1 and (x, a[i - 2]) == (b[j - 2], y):
+                least = min(least, rows[i - 2][j - 2] + 1)
+            rows[i].append(least)
+    return rows[-1][-1]
 
 
 def test_misspelled_words_match_brute_force():
@@ -203,7 +218,7 @@ def test_misspelled_insults_reject_a_text_on_their_own(spark):
             text.insert(rng.randrange(60), insult)
         rows.append((i, " ".join(text)))
     rows += [(900, "lamp bl0rghead river stone paper garden window music bread snarfl1ng"), (901, "lamp rivr gardem windwo")]
-    docs = spark.createDataFrame(rows, SCHEMA)
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("toxic", F.lit("clash"))
     labels = docs.where("doc_id < 900").select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic"))
     kept = {r["doc_id"] for r in toxicity.drop_toxic(docs, labels).collect()}
     assert kept == {i for i in range(900) if i % 5} | {901}
