@@ -20,7 +20,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,7 +70,7 @@ def fit_churn_model(training: DataFrame, reg_param: float = 0.01):
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                             standardization=True, maxIter=50)
-    return assembler, lr.fit(assembler.transform(training))
+    return lr.fit(assembler.transform(training))
 
 
 def churn_probability(current: DataFrame, customer_versions: DataFrame, as_of,
@@ -86,7 +85,8 @@ def churn_probability(current: DataFrame, customer_versions: DataFrame, as_of,
     if training.isEmpty():
         return features.where("false").select("customer_id", F.lit(0.0).alias("churn_probability"),
                                               "recency_days", "orders", "spend")
-    assembler, model = fit_churn_model(training)
-    scored = model.transform(assembler.transform(features))
-    return scored.select("customer_id", vector_to_array("probability")[1].alias("churn_probability"),
-                         "recency_days", "orders", "spend")
+    model = fit_churn_model(training)
+    logit = sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)),
+                F.lit(float(model.intercept)))
+    return features.select("customer_id", (1 / (1 + F.exp(-logit))).alias("churn_probability"),
+                           "recency_days", "orders", "spend")

@@ -92,6 +92,22 @@ def customer_360(current: DataFrame, as_of=DEFAULT_AS_OF, favorite: DataFrame |
         "rfm_score", churn_col.cast("double").alias("churn_probability"))
 
 
+def snapshot_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Customers in only one of two snapshots, or whose segment, orders or spend differ between them."""
+    def facts(snapshot: DataFrame, name: str) -> DataFrame:
+        return snapshot.select("customer_id", F.col("customer_segment").alias(f"{name}_segment"),
+                               F.col("total_orders").alias(f"{name}_orders"), F.col("total_spent").alias(f"{name}_spent"))
+
+    def change(measure: str) -> F.Column:
+        return F.coalesce(f"later_{measure}", F.lit(0)) - F.coalesce(f"earlier_{measure}", F.lit(0))
+
+    both = facts(earlier, "earlier").join(facts(later, "later"), "customer_id", "full").select(
+        "customer_id", "earlier_segment", "later_segment", change("orders").cast("bigint").alias("orders_change"),
+        change("spent").cast("decimal(18,2)").alias("spent_change"))
+    return both.where(~F.col("earlier_segment").eqNullSafe(F.col("later_segment")) | (F.col("orders_change") != 0)
+                      | (F.col("spent_change") != 0))
+
+
 def favorite_category(current: DataFrame, items: DataFrame) -> DataFrame:
     """Category with the highest gross line spend per customer; ties go to the smallest name."""
     orders = completed(current).where(F.col("customer_id").isNotNull()).select("order_id", "customer_id")

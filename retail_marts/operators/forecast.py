@@ -11,8 +11,8 @@ Two models:
   first 80% of history plus weekly (order 3) and yearly (order 10) Fourier
   terms, fitted by ridge regression with NumPy inside `applyInPandas`. The
   changepoint penalty matches a prior of scale 0.05 on the scaled series, the
-  seasonal one a prior of scale 10; the 80% band is the point forecast plus or
-  minus 1.2815516 residual deviations.
+  seasonal one a prior of scale 10. The 80% band covers the noise of a day and
+  the doubt about trend and season, so it widens with the horizon.
 * `linear_weekly` - ordinary least squares line plus the mean residual of
   each weekday; expressed entirely with built-in aggregates.
 """
@@ -55,8 +55,8 @@ def _design(d: np.ndarray, span: float) -> np.ndarray:
     return np.column_stack(cols)
 
 
-def fit_seasonal(dates: np.ndarray, y: np.ndarray, horizon: int = HORIZON) -> pd.DataFrame:
-    """Fit one series and forecast `horizon` days after its last date.
+def fit_seasonal(dates: np.ndarray, y: np.ndarray, horizon: int = HORIZON, totals: bool = False) -> pd.DataFrame:
+    """Fit one series and forecast `horizon` days after its last date, or with `totals` the sums up to each of them.
 
     `dates` are numpy datetime64 days; returns forecast_date, predicted,
     lower and upper columns (empty for fewer than two days).
@@ -84,20 +84,26 @@ def fit_seasonal(dates: np.ndarray, y: np.ndarray, horizon: int = HORIZON) -> pd
     penalty = np.zeros(X.shape[1])
     penalty[2:2 + n_hinge] = sigma2 / (2.0 * CHANGEPOINT_SCALE ** 2)
     penalty[seasonal] = sigma2 / SEASONALITY_SCALE ** 2
-    beta = np.linalg.solve(X.T @ X + np.diag(penalty) + 1e-12 * np.eye(X.shape[1]), X.T @ ys)
-    resid = (ys - X @ beta) * scale
-    s = float(np.sqrt(np.mean(resid ** 2)))
+    doubt = np.linalg.inv(X.T @ X + np.diag(penalty) + 1e-12 * np.eye(X.shape[1]))
+    beta = doubt @ (X.T @ ys)
+    used = float(np.sum(doubt * (X.T @ X)))  # degrees of freedom that the fit took
+    noise = float(np.sum(((ys - X @ beta) * scale) ** 2)) / max(len(ys) - used, 1.0)
     fd = d[-1] + np.arange(1, horizon + 1, dtype=float)
-    pred = (_design(fd, span) @ beta) * scale
+    future, days = _design(fd, span), np.ones(horizon)
+    if totals:
+        future, days = np.cumsum(future, axis=0), np.cumsum(days)
+    pred = (future @ beta) * scale
+    spread = np.einsum("ij,jk,ik->i", future, doubt, future)
+    s = np.maximum.accumulate(np.sqrt(noise * (days + np.maximum(spread, 0.0))))
     out_dates = dates[-1] + np.arange(1, horizon + 1).astype("timedelta64[D]")
     return pd.DataFrame({"forecast_date": out_dates.astype("datetime64[ns]"), "predicted_revenue": pred,
                          "predicted_revenue_lower": pred - Z80 * s, "predicted_revenue_upper": pred + Z80 * s})
 
 
-def _seasonal_group(keys: Sequence[str], horizon: int):
+def _seasonal_group(keys: Sequence[str], horizon: int, totals: bool = False):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         dates = pd.to_datetime(pdf["date"]).values.astype("datetime64[D]")
-        out = fit_seasonal(dates, pdf["y"].to_numpy(dtype=float), horizon)
+        out = fit_seasonal(dates, pdf["y"].to_numpy(dtype=float), horizon, totals)
         for k in keys:
             out.insert(0, k, pdf[k].iloc[0] if len(pdf) else None)
         out["forecast_date"] = pd.to_datetime(out["forecast_date"]).dt.date
@@ -107,8 +113,8 @@ def _seasonal_group(keys: Sequence[str], horizon: int):
 
 
 def forecast_seasonal(series: DataFrame, keys: Sequence[str] = (), value: str = "y",
-                      horizon: int = HORIZON) -> DataFrame:
-    """Trend-plus-seasonality forecast per series of (keys..., date, value).
+                      horizon: int = HORIZON, totals: bool = False) -> DataFrame:
+    """Trend-plus-seasonality forecast per series of (keys..., date, value), by day or as running totals.
 
     Only the per-day series crosses into Python, one Arrow batch per series.
     With no keys the whole input is one series, which is bounded by the
@@ -120,7 +126,7 @@ def forecast_seasonal(series: DataFrame, keys: Sequence[str] = (), value: str =
     schema = ((key_fields + ", ") if key_fields else "") + (
         "forecast_date date, predicted_revenue double, predicted_revenue_lower double, "
         "predicted_revenue_upper double")
-    fit = _seasonal_group(keys, horizon)
+    fit = _seasonal_group(keys, horizon, totals)
     if keys:
         return data.groupBy(*keys).applyInPandas(fit, schema)
     return data.groupBy(F.lit(0).alias("_series")).applyInPandas(
@@ -172,6 +178,21 @@ def demand_forecast(daily: DataFrame, keys: Sequence[str] = (), horizon: int = H
     raise ValueError(f"unknown model {model!r}")
 
 
+def revenue_outlook(daily: DataFrame, horizon: int = HORIZON, keys: Sequence[str] = ()) -> DataFrame:
+    """Revenue that the next 1 to `horizon` days will bring in total, with an 80% interval for each total.
+
+    The days' noise adds up, and so does the doubt about trend and season, which all days share.
+    """
+    series = daily.select(*keys, "date", "total_revenue")
+    ends = series.groupBy(*keys).agg(F.max("date").alias("_last"))
+    totals = forecast_seasonal(series, keys, "total_revenue", horizon, totals=True)
+    joined = totals.join(ends, list(keys)) if keys else totals.crossJoin(F.broadcast(ends))
+    return joined.select(
+        *keys, F.datediff("forecast_date", "_last").alias("days_ahead"), F.col("forecast_date").alias("end_date"),
+        F.col("predicted_revenue").alias("expected_total"), F.col("predicted_revenue_lower").alias("lower_total"),
+        F.col("predicted_revenue_upper").alias("upper_total"))
+
+
 def month_end_histories(daily: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """The daily series up to each month end (cutoff, date, total_revenue) that leaves a whole horizon to compare with."""
     months = F.sequence(F.trunc("first", "month"), F.trunc("last", "month"), F.expr("INTERVAL 1 MONTH"))

@@ -28,11 +28,17 @@ PRODUCT_ID_PATTERN = r"^PROD[0-9]{5,}\z"
 LATE_HOURS = 36
 
 
-def _order_id_ok(c: F.Column) -> F.Column:
+def order_id_ok(c: F.Column) -> F.Column:
     embedded = F.substring(c, 4, 8)
     return c.rlike(ORDER_ID_PATTERN) & F.try_to_timestamp(embedded, F.lit("yyyyMMdd")).isNotNull()
 
 
+def dated_order_id_ok(c: F.Column) -> F.Column:
+    """Whether an order id is sound and names the day of order_date."""
+    embedded_day = F.try_to_timestamp(F.substring(c, 4, 8), F.lit("yyyyMMdd")).cast("date")
+    return order_id_ok(c) & (embedded_day == day("order_date"))
+
+
 def key_format_check(orders: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Business keys that break the key formats, with the rows holding each bad value."""
     def bad(df, table, column, ok):
@@ -42,12 +48,10 @@ def key_format_check(orders: DataFrame, items: DataFrame, customers: DataFrame,
                 .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "bad_value", "rows"))
 
     oid = F.col("order_id")
-    embedded_day = F.try_to_timestamp(F.substring(oid, 4, 8), F.lit("yyyyMMdd")).cast("date")
-    order_ok = _order_id_ok(oid) & (embedded_day == day("order_date"))
     parts = [
-        bad(orders, "raw_orders", "order_id", order_ok),
+        bad(orders, "raw_orders", "order_id", dated_order_id_ok(oid)),
         bad(orders, "raw_orders", "customer_id", F.col("customer_id").rlike(CUSTOMER_ID_PATTERN)),
-        bad(items, "raw_order_items", "order_id", _order_id_ok(oid)),
+        bad(items, "raw_order_items", "order_id", order_id_ok(oid)),
         bad(items, "raw_order_items", "product_id", F.col("product_id").rlike(PRODUCT_ID_PATTERN)),
         bad(customers, "raw_customers", "customer_id", F.col("customer_id").rlike(CUSTOMER_ID_PATTERN)),
         bad(products, "raw_products", "product_id", F.col("product_id").rlike(PRODUCT_ID_PATTERN)),
@@ -101,8 +105,8 @@ def duplicate_order_report(raw_orders: DataFrame) -> DataFrame:
 def late_arrival_report(raw_orders: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
     """Per order day: orders, those first loaded more than `late_hours` after they were placed."""
     first = raw_orders.groupBy("order_id").agg(F.min(F.struct("created_at", "order_date")).alias("f"))
-    secs = F.timestamp_diff("SECOND", F.col("f.order_date"), F.col("f.created_at"))
-    lag = F.floor(secs / 3600).cast("bigint")
+    micros = F.timestamp_diff("MICROSECOND", F.col("f.order_date"), F.col("f.created_at"))
+    lag = F.floor(micros / 3_600_000_000).cast("bigint")
     per = first.select(day("f.order_date").alias("order_day"), lag.alias("lag_hours"))
     g = per.groupBy("order_day").agg(
         F.count("*").alias("orders"), F.count(F.when(F.col("lag_hours") > late_hours, 1)).alias("late_orders"),

@@ -9,12 +9,14 @@ by `spark.checkpoint.dir` and return the stored rows.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..operators import anomalies, cohorts, customers, line_facts, products, quality, restatement, sales
+from ..operators import anomalies, cohorts, customers, line_facts, net_lines, products, quality, restatement, sales
+from ..operators import key_repair as repair
 from ..operators.versions import current_customers as _current_customers
 from ..operators.versions import current_orders as _current_orders
 from ..operators.versions import current_products as _current_products
@@ -22,8 +24,8 @@ from ..operators.versions import customer_history as _customer_history
 from ..session import stored
 from ..sources import warehouse
 from ..sources.loads import default_root
-from ..sources.raw import raw_customers, raw_order_items, raw_orders, raw_products
-from ..sources.schemas import CUSTOMER_HISTORY, SALES_LINE_FACTS
+from ..sources.raw import raw_customers, raw_order_items, raw_orders, raw_products, read_raw
+from ..sources.schemas import CUSTOMER_HISTORY, NET_SALES_LINES, RAW_TABLES, SALES_LINE_FACTS
 
 AS_OF = dt.date(2026, 1, 2)
 
@@ -264,10 +266,16 @@ def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
 def demand_forecast_linear(spark: SparkSession, source_dir: str) -> DataFrame:
     """30-day net revenue forecast from a straight line plus weekday offsets."""
     from ..operators import forecast
-    daily = daily_sales(spark, source_dir)
+    daily = stored(daily_sales(spark, source_dir).select("date", "total_revenue"))
     return _stamped(forecast.demand_forecast(daily, (), model="linear_weekly"), "created_at")
 
 
+def revenue_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total net revenue of the next 1 to 30 days, with an 80% interval for each total."""
+    from ..operators import forecast
+    return forecast.revenue_outlook(stored(daily_sales(spark, source_dir).select("date", "total_revenue")))
+
+
 # --- checks and operational reports ----------------------------------------
 
 def key_format_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -392,10 +400,26 @@ def country_daily(current: DataFrame, items: DataFrame) -> DataFrame:
 def demand_forecast_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """30-day net revenue forecast per shipping country with the line-plus-weekday model."""
     from ..operators import forecast
-    return forecast.demand_forecast(country_daily_revenue(spark, source_dir), ["country"],
+    return forecast.demand_forecast(stored(country_daily_revenue(spark, source_dir)), ["country"],
                                     model="linear_weekly", value="revenue")
 
 
 def churn_probability(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
     from ..operators import churn
     return churn.churn_probability(_orders(spark, source_dir), raw_customers(spark, source_dir), as_of)
+
+
+def net_sales_lines(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the net sales table, in which the lines of an order add up to its net amount, and return it."""
+    rows = net_lines.net_sales_lines(_orders(spark, source_dir), _items(spark, source_dir))
+    return _replaced(rows, source_dir, root, "net_sales_lines", NET_SALES_LINES)
+
+
+def key_repair(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Write the four raw tables with repaired keys below `repaired`, and return what became of each bad key."""
+    root = os.path.join(root or default_root(spark, source_dir), "repaired")
+    tables = {name: read_raw(spark, source_dir, name) for name in RAW_TABLES}
+    repairs = stored(repair.key_repairs(tables))
+    for name, rows in tables.items():
+        warehouse.replace(repair.with_repaired_keys(rows, name, repairs), root, f"{name}.parquet", rows.schema)
+    return repairs

@@ -2,19 +2,21 @@
 
 Order matters only for the forecast, which reads the stored daily sales.
 Four marts are replaced whole, the customer 360 gains one stamped snapshot
-per run date, and the forecast is replaced only when there are at least two
+per as-of date, and the forecast is replaced only when there are at least two
 sales days, so an empty load never wipes the last good forecast.
 
-Each step recomputes from the raw tables and overwrites its output, and the
-customer snapshot is keyed by the run's as-of date, so rerunning a run
-(including after a stop midway) leaves the same tables.
+Each step recomputes from the raw tables and overwrites its output, so
+rerunning a run (including after a stop midway) leaves the same tables.
+Customer snapshots that are made on their own are kept for each run time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +25,12 @@ from ..operators import anomalies, churn, cohorts, customers, forecast, products
 from ..operators.versions import current_orders
 from ..session import stored
 from ..sources import warehouse
-from ..sources.loads import default_root
+from ..sources.loads import batch_name, default_root
 from ..sources.raw import raw_customers, raw_order_items, raw_orders
 from ..sources.schemas import DWH_CUSTOMER_360, RAW_ORDERS
 
 AS_OF = dt.date(2026, 1, 2)
+EARLIER_RUN, LATER_RUN = dt.datetime(2025, 12, 2, 6), dt.datetime(2026, 1, 2, 6)
 
 
 def _root(spark: SparkSession, root: str | None, source_dir: str) -> str:
@@ -55,9 +58,23 @@ def daily_sales_refresh(spark: SparkSession, source_dir: str, root: str | None =
 
 def customer_360_refresh(spark: SparkSession, source_dir: str, as_of=AS_OF, root: str | None = None,
                          run_ts: dt.datetime | None = None) -> DataFrame:
-    """Append this run's stamped customer snapshot and return it."""
+    """Append this run's stamped customer snapshot and return it; the same run time replaces its own."""
+    run_ts = run_ts or dt.datetime.now()
     rows = customers.customer_360(current_orders(raw_orders(spark, source_dir)), as_of)
-    return _customer_snapshot(rows, as_of, _root(spark, root, source_dir), run_ts)
+    return _customer_snapshot(rows, as_of, _root(spark, root, source_dir), run_ts, batch_name(run_ts))
+
+
+def customer_snapshot_changes(spark: SparkSession, source_dir: str, earlier_run=EARLIER_RUN, later_run=LATER_RUN,
+                              root: str | None = None) -> DataFrame:
+    """Stores the snapshots of two runs and compares them: who came, left, changed segment, orders or spend.
+
+    A run sees only the rows loaded before it, and looks at its own date.
+    """
+    root = _root(spark, root, source_dir)
+    for run in {earlier_run, later_run}:
+        known = raw_orders(spark, source_dir).where(F.col("created_at") < _lit_ts(run))
+        _customer_snapshot(customers.customer_360(current_orders(known), run.date()), run.date(), root, run, batch_name(run))
+    return customers.snapshot_changes(*(_stored_snapshot(spark, root, batch_name(run)) for run in (earlier_run, later_run)))
 
 
 def customer_360_enriched(spark: SparkSession, source_dir: str, as_of=AS_OF, root: str | None = None,
@@ -67,15 +84,18 @@ def customer_360_enriched(spark: SparkSession, source_dir: str, as_of=AS_OF, roo
     rows = customers.customer_360(
         current, as_of, customers.favorite_category(current, raw_order_items(spark, source_dir)),
         churn.churn_probability(current, raw_customers(spark, source_dir), as_of))
-    return _customer_snapshot(rows, as_of, _root(spark, root, source_dir), run_ts)
+    return _customer_snapshot(rows, as_of, _root(spark, root, source_dir), run_ts, f"{as_date(as_of)}-enriched")
 
 
-def _customer_snapshot(rows: DataFrame, as_of, root: str, run_ts: dt.datetime | None) -> DataFrame:
-    """Stores the snapshot of one as-of date, in place of an earlier one for that date, and returns it."""
+def _customer_snapshot(rows: DataFrame, as_of, root: str, run_ts: dt.datetime | None, run_id: str) -> DataFrame:
+    """Stores the snapshot of one run, in place of an earlier one with its run_id, and returns it."""
     spark = rows.sparkSession
-    run_id = as_date(as_of).isoformat()
     warehouse.append_snapshot(rows.withColumn("updated_at", _lit_ts(_stamp(run_ts))), root,
-                              "dwh_customer_360", run_id)
+                              "dwh_customer_360", run_id, as_date(as_of))
+    return _stored_snapshot(spark, root, run_id)
+
+
+def _stored_snapshot(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     stored = warehouse.read_table(spark, root, "dwh_customer_360")
     return stored.where(F.col("run_id") == run_id).select(*DWH_CUSTOMER_360.fieldNames())
 
@@ -144,24 +164,34 @@ def refresh_marts(spark: SparkSession, source_dir: str, as_of=AS_OF, root: str |
     current_orders(raw_orders(spark, source_dir)).write.mode("overwrite").parquet(staged)
     cur = spark.read.schema(RAW_ORDERS).parquet(staged)
 
-    daily = sales.daily_sales(cur, items)
-    warehouse.replace(daily.withColumn("updated_at", _lit_ts(stamp)), root, "stg_daily_sales")
-    stored_daily = warehouse.read_table(spark, root, "stg_daily_sales")
-
-    c360 = customers.customer_360(cur, as_of)
     run_id = as_of.isoformat()
-    warehouse.append_snapshot(c360.withColumn("updated_at", _lit_ts(stamp)), root, "dwh_customer_360", run_id)
 
-    perf = products.product_performance(cur, items)
-    warehouse.replace(perf.withColumn("updated_at", _lit_ts(stamp)), root, "dwh_product_performance")
+    def sales_and_forecast() -> None:
+        daily = sales.daily_sales(cur, items)
+        warehouse.replace(daily.withColumn("updated_at", _lit_ts(stamp)), root, "stg_daily_sales")
+        _write_forecast(spark, warehouse.read_table(spark, root, "stg_daily_sales"), root, stamp)
+
+    def customer_snapshot() -> None:
+        c360 = customers.customer_360(cur, as_of)
+        warehouse.append_snapshot(c360.withColumn("updated_at", _lit_ts(stamp)), root, "dwh_customer_360", run_id, as_of)
+
+    def product_classes() -> None:
+        perf = products.product_performance(cur, items)
+        warehouse.replace(perf.withColumn("updated_at", _lit_ts(stamp)), root, "dwh_product_performance")
 
-    ret = cohorts.cohort_retention(cur)
-    warehouse.replace(ret.withColumn("updated_at", _lit_ts(stamp)), root, "cohort_retention")
+    def retention() -> None:
+        ret = cohorts.cohort_retention(cur)
+        warehouse.replace(ret.withColumn("updated_at", _lit_ts(stamp)), root, "cohort_retention")
 
-    anom = anomalies.order_anomalies(cur, as_of)
-    warehouse.replace(anom.withColumn("detected_at", _lit_ts(stamp)), root, "dwh_order_anomalies")
+    def unusual_orders() -> None:
+        anom = anomalies.order_anomalies(cur, as_of)
+        warehouse.replace(anom.withColumn("detected_at", _lit_ts(stamp)), root, "dwh_order_anomalies")
 
-    _write_forecast(spark, stored_daily, root, stamp)
+    # Only the forecast needs another mart; the rest runs side by side and fills the gaps between stages.
+    marts = (product_classes, sales_and_forecast, customer_snapshot, retention, unusual_orders)
+    with ThreadPoolExecutor(len(marts)) as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(mart)) for mart in marts]:
+            done.result()
 
     counts = []
     for name in ("stg_daily_sales", "dwh_customer_360", "dwh_product_performance", "cohort_retention",

@@ -24,11 +24,12 @@ import hashlib
 import logging
 import os
 import uuid
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ..functions.dates import as_date, day, month_key, on_days
 from ..session import storage_path
@@ -38,8 +39,8 @@ from .schemas import RAW_ORDERS
 
 LOG = logging.getLogger(__name__)
 
-# Merged order rows and their partition, which stays text even where all names are digits.
-STATE = StructType([*RAW_ORDERS.fields, StructField("_part", StringType())])
+# Which folder holds each partition of the merged orders.
+FOLDERS = "part string, folder string"
 
 
 def source_key(source_dir: str) -> str:
@@ -201,31 +202,45 @@ def latest_rows(df: DataFrame, key: str = "order_id", version: str = "created_at
             .drop("_mx").distinct())
 
 
-def merge_latest(spark: SparkSession, batch: DataFrame, state_path: str, staging_root: str) -> None:
+def valid_folders(spark: SparkSession, state_path: str) -> tuple[int, dict[str, str]]:
+    """Number of the last finished merge, and for each state partition the folder that holds it since."""
+    lists = os.path.join(state_path, "lists")
+    for number in sorted(map(int, warehouse.partition_values(spark, lists, "merge")), reverse=True):
+        path = os.path.join(lists, f"merge={number}")
+        if warehouse.path_exists(spark, os.path.join(path, "_SUCCESS")):
+            return number, {r["part"]: r["folder"] for r in spark.read.schema(FOLDERS).parquet(path).collect()}
+    return 0, {}
+
+
+def state_rows(spark: SparkSession, state_path: str, parts: Iterable[str] | None = None) -> DataFrame:
+    """Merged order rows, with `parts` only those of these partitions."""
+    folders = valid_folders(spark, state_path)[1]
+    paths = [os.path.join(state_path, folders[p], f"_part={p}") for p in (folders if parts is None else parts) if p in folders]
+    return spark.read.schema(RAW_ORDERS).parquet(*paths) if paths else spark.createDataFrame([], RAW_ORDERS)
+
+
+def merge_latest(spark: SparkSession, batch: DataFrame, state_path: str) -> None:
     """Merge a batch of order rows into the state keyed by order_id.
 
-    The state keeps every distinct row at each order's latest stamp. A batch
-    only rewrites the state partitions it touches: those partitions are read,
-    combined with the batch, reduced, written to a fresh staging folder and
-    then swapped in with dynamic partition overwrite. The reduction is
-    idempotent and order-insensitive, so reapplying or reordering batches
-    changes nothing.
+    The state keeps every distinct row at each order's latest stamp. A merge
+    reads only the partitions that its batch touches and writes them to a new
+    folder. They count from the moment that a new list of valid folders is
+    complete; until then readers and reruns see the state as it was, so a stop
+    at any point loses no row. The reduction is idempotent and doesn't depend on
+    order, so reapplying or reordering batches changes nothing.
+
+    Folders that no list names any more are left for the storage's retention.
     """
-    cols = RAW_ORDERS.fieldNames()
-    staged = batch.select(*cols).withColumn("_part", state_partition(F.col("order_id")))
     parts = touched_parts(batch)
     if not parts:
         return
-    combined = staged
-    if warehouse.path_exists(spark, state_path):
-        old = spark.read.schema(STATE).parquet(state_path).where(F.col("_part").isin(parts)).select(*cols, "_part")
-        combined = old.unionByName(staged)
-    reduced = latest_rows(combined)
-    staging = os.path.join(staging_root, f"merge-{uuid.uuid4().hex}")
-    reduced.write.mode("overwrite").partitionBy("_part").parquet(staging)
-    (spark.read.schema(STATE).parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_part").parquet(state_path))
-    remove_own(spark, staging)
+    number, folders = valid_folders(spark, state_path)
+    merged = latest_rows(state_rows(spark, state_path, parts).unionByName(batch.select(*RAW_ORDERS.fieldNames())))
+    folder = f"rows-{uuid.uuid4().hex}"
+    merged.withColumn("_part", state_partition(F.col("order_id"))).write.partitionBy("_part").parquet(
+        os.path.join(state_path, folder))
+    valid = spark.createDataFrame(list((folders | dict.fromkeys(parts, folder)).items()), FOLDERS)
+    warehouse.write_partition(valid.coalesce(1), os.path.join(state_path, "lists"), "merge", number + 1)
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
@@ -235,16 +250,10 @@ def remove_own(spark: SparkSession, path: str) -> None:
     jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
-def current_from_state(spark: SparkSession, state_path: str, parts: list[str] | None = None) -> DataFrame:
+def current_from_state(spark: SparkSession, state_path: str, parts: Iterable[str] | None = None) -> DataFrame:
     """Orders whose latest stamp holds exactly one distinct row; with `parts`, only those of these partitions."""
-    cols = RAW_ORDERS.fieldNames()
-    if not warehouse.path_exists(spark, state_path):
-        return spark.createDataFrame([], RAW_ORDERS)
-    s = spark.read.schema(STATE).parquet(state_path)
-    if parts is not None:
-        s = s.where(F.col("_part").isin(parts))
     n = F.count("*").over(Window.partitionBy("order_id"))
-    return s.withColumn("_n", n).where(F.col("_n") == 1).select(*cols)
+    return state_rows(spark, state_path, parts).withColumn("_n", n).where(F.col("_n") == 1).drop("_n")
 
 
 def current_on_days(spark: SparkSession, state_path: str, days: list[dt.date]) -> DataFrame:
@@ -253,11 +262,10 @@ def current_on_days(spark: SparkSession, state_path: str, days: list[dt.date]) -
     A scan of the order dates, with the span of the days pushed down, names the
     partitions that hold such orders; only those are read whole.
     """
-    if not days or not warehouse.path_exists(spark, state_path):
+    if not days:
         return spark.createDataFrame([], RAW_ORDERS)
     wanted = on_days("order_date", min(days), max(days) + dt.timedelta(days=1)) & day("order_date").isin(days)
-    holding = spark.read.schema(STATE).parquet(state_path).where(wanted).select("_part").distinct().collect()
-    return current_from_state(spark, state_path, [r[0] for r in holding]).where(wanted)
+    return current_from_state(spark, state_path, touched_parts(state_rows(spark, state_path).where(wanted))).where(wanted)
 
 
 def upsert_orders(spark: SparkSession, source_dir: str, root: str | None = None,
@@ -269,12 +277,12 @@ def upsert_orders(spark: SparkSession, source_dir: str, root: str | None = None,
     `batch_period` ("day" or "month") sets how many go into one merge.
     """
     root = root or default_root(spark, source_dir, "upsert")
-    state, staging = os.path.join(root, "state"), os.path.join(root, "_staging")
+    state = os.path.join(root, "state")
     raw = read_raw(spark, source_dir, "raw_orders")
     loaded = raw.where("created_at IS NOT NULL").select(F.date_trunc(batch_period, "created_at").cast("date").alias("first"))
     for (first,) in loaded.distinct().orderBy("first").collect():
         after = first + dt.timedelta(days=1) if batch_period == "day" else (first + dt.timedelta(days=31)).replace(day=1)
-        merge_latest(spark, raw.where(on_days("created_at", first, after)), state, staging)
+        merge_latest(spark, raw.where(on_days("created_at", first, after)), state)
     return current_from_state(spark, state)
 
 

@@ -94,6 +94,10 @@ SALES_LINE_FACTS = _schema(
     "customer_country string, is_premium boolean, catalog_category string, list_price decimal(10,2), "
     "unit_cost decimal(10,2), margin decimal(18,2)")
 
+NET_SALES_LINES = _schema(
+    "order_id string, customer_id string, order_date timestamp_ntz, product_id string, category string, "
+    "quantity bigint, total_price decimal(10,2), discount decimal(18,2), net_amount decimal(18,2)")
+
 RAW_TABLES = {
     "raw_orders": RAW_ORDERS,
     "raw_order_items": RAW_ORDER_ITEMS,

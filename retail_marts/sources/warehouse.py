@@ -15,18 +15,20 @@ never shift a column by position.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from .schemas import ALL_TABLES
 
 
-# Tables that keep one partition per run.
+# Tables that keep one partition per run, with the date that each run looked at.
 SNAPSHOT_TABLES = ("dwh_customer_360",)
+SNAPSHOT_FIELDS = [StructField("as_of", DateType()), StructField("run_id", StringType())]
 
 
 def table_path(root: str, name: str) -> str:
@@ -55,10 +57,10 @@ def create_tables(spark: SparkSession, root: str, names: Sequence[str] | None =
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Scan a stored table with its declared schema; snapshot tables add the column run_id."""
+    """Scan a stored table with its declared schema; snapshot tables add the columns as_of and run_id."""
     declared = schema or ALL_TABLES[name]
     if name in SNAPSHOT_TABLES:
-        declared = StructType([*declared.fields, StructField("run_id", StringType())])
+        declared = StructType([*declared.fields, *SNAPSHOT_FIELDS])
     return spark.read.schema(declared).parquet(table_path(root, name))
 
 
@@ -89,9 +91,11 @@ def replace(df: DataFrame, root: str, name: str, schema: StructType | None = Non
      .option("partitionOverwriteMode", "static").parquet(table_path(root, name)))
 
 
-def append_snapshot(df: DataFrame, root: str, name: str, run_id: str, schema: StructType | None = None) -> None:
+def append_snapshot(df: DataFrame, root: str, name: str, run_id: str, as_of: dt.date,
+                    schema: StructType | None = None) -> None:
     """Add one run's rows under `run_id=<run_id>`; a rerun replaces only that run."""
-    write_partition(conform(df, schema or ALL_TABLES[name]), table_path(root, name), "run_id", run_id)
+    rows = conform(df, schema or ALL_TABLES[name]).withColumn("as_of", F.lit(as_of))
+    write_partition(rows, table_path(root, name), "run_id", run_id)
 
 
 def write_partition(df: DataFrame, path: str, column: str, value: object) -> None:

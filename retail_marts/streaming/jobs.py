@@ -96,7 +96,7 @@ def streaming_daily_sales(spark: SparkSession, source_dir: str, root: str | None
         if not warehouse.path_exists(spark, os.path.join(marker, "_SUCCESS")):
             # complete means that the merge may have run: a redone batch keeps the days as they were before it
             days_of_batch().write.mode("overwrite").parquet(marker)
-        loads.merge_latest(spark, batch, state, staging)
+        loads.merge_latest(spark, batch, state)
         touched = spark.read.schema("date date").parquet(marker).unionByName(days_of_batch()).distinct()
         days = [r["date"] for r in touched.collect()]  # at most one per calendar day
         table = daily_orders(loads.current_on_days(spark, state, days))

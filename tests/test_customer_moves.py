@@ -46,7 +46,7 @@ def test_enriched_snapshot_fills_two_columns_and_keeps_the_rest(spark, sf0001, s
     assert 0 <= low < high <= 1 and named > 0
     refresh.customer_360_enriched(spark, sf0001, "2025-11-15", scratch_dir)
     kept = warehouse.read_table(spark, scratch_dir, "dwh_customer_360").groupBy("run_id").count().collect()
-    assert {r["run_id"] for r in kept} == {"2025-10-15", "2025-11-15"}
+    assert {r["run_id"] for r in kept} == {"2025-10-15-enriched", "2025-11-15-enriched"}
 
 
 def test_backtest_sees_only_the_history(spark):

@@ -76,12 +76,11 @@ def test_upsert_equals_current_orders_in_any_batch_order(spark, odd_dir, scratch
     want = _multiset(current_orders(raw))
     assert _multiset(loads.upsert_orders(spark, odd_dir, scratch_dir)) == want
     state = os.path.join(scratch_dir, "state2")
-    staging = os.path.join(scratch_dir, "_staging")
     month = F.date_format("created_at", "yyyy-MM")
     months = [r[0] for r in raw.select(month).distinct().orderBy(F.desc(month)).collect()]
     for m in months:
-        loads.merge_latest(spark, raw.where(month == F.lit(m)), state, staging)
-    loads.merge_latest(spark, raw.where(month == F.lit(months[-1])), state, staging)
+        loads.merge_latest(spark, raw.where(month == F.lit(m)), state)
+    loads.merge_latest(spark, raw.where(month == F.lit(months[-1])), state)
     assert _multiset(loads.current_from_state(spark, state)) == want
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from retail_marts.operators import quality
 from retail_marts.plans import refresh
 from retail_marts.sources import loads, warehouse
 from retail_marts.sources.schemas import RAW_ORDER_ITEMS, RAW_ORDERS
@@ -95,10 +97,63 @@ def test_full_rewrite_drops_months_that_vanished(spark, shop, scratch_dir):
 def test_malformed_id_after_well_formed_ones(spark, shop, scratch_dir):
     state = f"{scratch_dir}/state"
     for key in ("ORD2025030100000001", "odd-1"):
-        loads.merge_latest(spark, spark.read.parquet(f"{shop(order(key))}/raw_orders.parquet"), state, scratch_dir)
+        loads.merge_latest(spark, spark.read.parquet(f"{shop(order(key))}/raw_orders.parquet"), state)
     assert loads.current_from_state(spark, state).count() == 2
 
 
+@pytest.mark.parametrize("step", ["write_partition", "path_exists"])
+def test_a_merge_that_stops_loses_no_row(spark, shop, scratch_dir, monkeypatch, step):
+    """The stop comes before or within the write of the list that makes new folders valid."""
+    state, later = f"{scratch_dir}/state", NOON + dt.timedelta(days=1)
+    first = spark.read.parquet(f"{shop(order(), order('ORD2025030100000002'))}/raw_orders.parquet")
+    loads.merge_latest(spark, first, state)
+    second = spark.read.parquet(f"{shop(order(status='cancelled', loaded=later))}/raw_orders.parquet")
+    with monkeypatch.context() as patch:
+        def stop(df, path, column, value):
+            if step == "path_exists":  # the files are there, but not the mark of a finished write
+                df.write.parquet(f"{path}/{column}={value}")
+                os.remove(f"{path}/{column}={value}/_SUCCESS")
+            raise InterruptedError
+        patch.setattr(warehouse, "write_partition", stop)
+        with pytest.raises(InterruptedError):
+            loads.merge_latest(spark, second, state)
+    assert {r["status"] for r in loads.current_from_state(spark, state).collect()} == {"completed"}
+    loads.merge_latest(spark, second, state)
+    assert {r["order_id"][-1]: r["status"] for r in loads.current_from_state(spark, state).collect()} == {
+        "1": "cancelled", "2": "completed"}
+
+
+def test_snapshots_are_kept_for_each_run(spark, shop, scratch_dir):
+    root, runs = f"{scratch_dir}/marts", [dt.datetime(2025, 3, 5, hour) for hour in (6, 9)]
+    refresh.customer_360_refresh(spark, shop(order()), "2025-03-05", root, runs[0])
+    source = shop(order(), order("ORD2025030100000002"))
+    for _ in range(2):
+        refresh.customer_360_refresh(spark, source, "2025-03-05", root, runs[1])
+    refresh.refresh_marts(spark, source, "2025-03-05", root)
+    kept = warehouse.read_table(spark, root, "dwh_customer_360").collect()
+    assert sorted((r["total_orders"], r["as_of"]) for r in kept) == [(1, dt.date(2025, 3, 5))] + [(2, dt.date(2025, 3, 5))] * 2
+    assert [r["total_orders"] for r in kept if r["updated_at"] == runs[0]] == [1]
+
+
+def test_changes_between_the_snapshots_of_two_runs(spark, shop, scratch_dir):
+    morning, evening = dt.datetime(2025, 3, 2, 6), dt.datetime(2025, 3, 2, 20)
+    source = shop(order(), order("ORD2025030100000002", loaded=morning), order(status="cancelled", loaded=evening))
+
+    def changes(earlier, later):
+        return [tuple(r)[1:] for r in refresh.customer_snapshot_changes(spark, source, earlier, later, scratch_dir).collect()]
+
+    noon, night = dt.datetime(2025, 3, 2, 12), dt.datetime(2025, 3, 3)
+    assert changes(morning, noon) == [("New Customers", "At Risk", 1, Decimal("10.00"))]
+    assert changes(noon, night) == [("At Risk", "New Customers", -1, Decimal("-10.00"))]
+    assert changes(NOON, noon) == [(None, "At Risk", 2, Decimal("20.00"))] and changes(noon, noon) == []
+    assert warehouse.read_table(spark, scratch_dir, "dwh_customer_360").select("run_id").distinct().count() == 3
+
+
+def test_an_order_loaded_just_before_its_date(spark, shop):
+    source = shop(order(loaded=NOON - dt.timedelta(milliseconds=5)))
+    assert quality.late_arrival_report(spark.read.parquet(f"{source}/raw_orders.parquet")).first()["max_lag_hours"] == -1
+
+
 def test_rows_a_microsecond_apart_are_different(spark, shop, scratch_dir):
     source = shop(order(), order(loaded=NOON + dt.timedelta(microseconds=1)), order())
     assert streams.streaming_order_dedup(spark, source, f"{scratch_dir}/dedup").count() == 2
