@@ -11,8 +11,9 @@ Two models:
   first 80% of history plus weekly (order 3) and yearly (order 10) Fourier
   terms, fitted by ridge regression with NumPy inside `applyInPandas`. The
   changepoint penalty matches a prior of scale 0.05 on the scaled series, the
-  seasonal one a prior of scale 10. The 80% band covers the noise of a day and
-  the doubt about trend and season, so it widens with the horizon.
+  seasonal one a prior of scale 0.1, a tenth of the largest day: less than a
+  year of history can't tell season from trend. The 80% band covers the noise
+  of a day and the doubt about trend and season, so it widens with the horizon.
 * `linear_weekly` - ordinary least squares line plus the mean residual of
   each weekday; expressed entirely with built-in aggregates.
 """
@@ -36,7 +37,7 @@ Z80 = 1.2815516
 CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 CHANGEPOINT_SCALE = 0.05
-SEASONALITY_SCALE = 10.0
+SEASONALITY_SCALE = 0.1
 WEEKLY_ORDER = 3
 YEARLY_ORDER = 10
 
