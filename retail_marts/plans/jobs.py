@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..operators import anomalies, cohorts, customers, line_facts, net_lines, products, quality, restatement, sales
+from ..operators import (anomalies, cohorts, customer_value, customers, identities, line_facts, net_lines, products, quality,
+                         reorder, restatement, revenue_drivers, sales)
 from ..operators import key_repair as repair
 from ..operators.versions import current_customers as _current_customers
 from ..operators.versions import current_orders as _current_orders
@@ -423,3 +424,26 @@ def key_repair(spark: SparkSession, source_dir: str, root: str | None = None) ->
     for name, rows in tables.items():
         warehouse.replace(repair.with_repaired_keys(rows, name, repairs), root, f"{name}.parquet", rows.schema)
     return repairs
+
+
+# --- persons, stock and outlook per customer --------------------------------
+
+def customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts that belong to the same person, so that buyers are not counted twice."""
+    return identities.customer_identities(raw_customers(spark, source_dir))
+
+
+def customer_value_forecast(spark: SparkSession, source_dir: str, as_of=AS_OF, days: int = 90) -> DataFrame:
+    """What each customer is likely to spend in the `days` days after `as_of`."""
+    return customer_value.customer_value_forecast(_orders(spark, source_dir), as_of, days)
+
+
+def reorder_points(spark: SparkSession, source_dir: str, lead_days: int = 14, service_level: float = 0.95) -> DataFrame:
+    """The stock level at which to reorder each active product."""
+    return reorder.reorder_points(_orders(spark, source_dir), _items(spark, source_dir), _products(spark, source_dir),
+                                  lead_days, service_level)
+
+
+def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's change in product revenue by volume, price, and new and lost products."""
+    return revenue_drivers.revenue_change_drivers(monthly_product_sales(spark, source_dir))

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from retail_marts.operators import (anomalies, cohorts, customers, forecast, line_facts, products, quality, restatement,
-                                    sales, versions)
+from retail_marts.operators import (anomalies, cohorts, customers, forecast, identities, line_facts, products, quality,
+                                    reorder, restatement, revenue_drivers, sales, versions)
 from retail_marts.plans import jobs
 
 from .oracle import compare, duck
@@ -71,6 +71,9 @@ CASES = {
     "shipping_by_country": (jobs.shipping_by_country, quality.SHIPPING_BY_COUNTRY_SQL),
     "hourly_order_profile": (jobs.hourly_order_profile, quality.HOURLY_ORDER_PROFILE_SQL),
     "order_calendar": (jobs.order_calendar, quality.ORDER_CALENDAR_SQL),
+    "customer_identities": (jobs.customer_identities, identities.CUSTOMER_IDENTITIES_SQL),
+    "reorder_points": (jobs.reorder_points, reorder.REORDER_POINTS_SQL),
+    "revenue_change_drivers": (jobs.revenue_change_drivers, revenue_drivers.REVENUE_CHANGE_DRIVERS_SQL),
     "basket_size_distribution": (jobs.basket_size_distribution, quality.BASKET_SIZE_DISTRIBUTION_SQL),
 }
 
