@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.llm.common import stored, with_group_facts, without_ids
-from retail_marts.llm.components import connected_components
+from retail_marts.operators.components import connected_components
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4

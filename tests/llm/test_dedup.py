@@ -11,8 +11,9 @@ import numpy as np
 import pytest
 import xxhash
 
-from retail_marts.llm import common, components, exact_dedup, simhash, suffix_dedup
+from retail_marts.llm import common, exact_dedup, simhash, suffix_dedup
 from retail_marts.llm.exact_dedup import EXACT_GROUPS_SQL
+from retail_marts.operators import components
 
 SCHEMA = "doc_id long, text string"
 WORDS = "the quick brown fox jumps over a lazy dog while seven wizards brew dark tea".split()
