@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from retail_marts.operators.recommend import recommend_products
+import numpy as np
+
+from retail_marts.operators.recommend import Catalogue, recommend_products
 
 
 def test_own_group_comes_first(spark):
@@ -36,3 +38,30 @@ def test_no_purchases(spark):
                                                    "order_id string, product_id string",
                                                    "product_id string, is_active boolean")]
     assert recommend_products(*none).collect() == []
+
+
+def test_search_is_exact_without_scoring_every_product():
+    rng = np.random.default_rng(5)
+    lengths = rng.pareto(1.5, 20_000) + 0.1  # few products sell much
+    vectors = (rng.standard_normal((20_000, 16)) * lengths[:, None]).astype(np.float32)
+    offered = rng.random(20_000) < 0.9
+    customers = (rng.standard_normal((3_000, 16)) * rng.random((3_000, 1))).astype(np.float32)
+    favourites = np.argsort(-(customers @ vectors.T), axis=1)[:, :30]
+    own = [f[rng.random(30) < 0.5] for f in favourites]
+    search = Catalogue(vectors, offered)
+    products, scores = search.best(customers, own, 10)
+    assert search.scored < len(customers) * len(vectors) / 4
+    for customer, bought, found, score in zip(customers, own, products, scores):
+        every = vectors @ customer
+        free = offered.copy()
+        free[bought] = False
+        assert free[found].all() and len(set(found)) == 10
+        np.testing.assert_allclose(score, np.sort(every[free])[:-11:-1], rtol=1e-4)
+        np.testing.assert_allclose(score, every[found], rtol=1e-4)
+
+
+def test_search_with_few_products_left():
+    search = Catalogue(np.eye(4, dtype=np.float32), np.array([True, True, False, True]))
+    products, scores = search.best(np.array([[1, 2, 3, 0], [0, 0, 0, 0]], np.float32), [np.array([0]), np.array([], int)], 3)
+    assert products[0, :2].tolist() == [1, 3] and scores[0].tolist() == [2, 0, -np.inf]
+    assert products[1].tolist() == [0, 1, 3] and scores[1].tolist() == [0, 0, 0]
