@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from retail_marts.operators import forecast, key_repair
+from retail_marts.operators import forecast, key_repair, quality
 from retail_marts.plans import jobs
 from retail_marts.sources.raw import read_raw
 from retail_marts.sources.schemas import RAW_TABLES
@@ -82,6 +82,37 @@ def test_repair_of_made_up_keys(spark):
         ("raw_order_items", "prod7"): "PROD00007", ("raw_order_items", "PROD42"): "PROD00042", ("raw_products", "prod12"): "PROD00012"}
 
 
+def test_both_keys_of_a_line_are_repaired_in_two_scans(spark, scratch_dir):
+    """Made-up lines with one, two or no broken keys; a scan each for the broken and the other ones."""
+    lines = [("ord2025030100000001", "prod7", 1), ("ORD2025030100000001", "prod7", 2), ("ord2025030100000001", None, 3),
+             (None, "PROD00007", 4), ("ORD2025030100000001", "prod 8", 5), ("ord2025030100000001", "prod7", 1)]
+    spark.createDataFrame(lines, "order_id string, product_id string, n int").write.parquet(f"{scratch_dir}/lines")
+    repairs = spark.createDataFrame(
+        [("raw_order_items", "order_id", "ord2025030100000001", "ORD2025030100000001", 3),
+         ("raw_order_items", "product_id", "prod7", "PROD00007", 3), ("raw_order_items", "product_id", "prod 8", None, 1),
+         ("raw_orders", "order_id", "ord2025030100000001", "another table's", 1)],
+        "table_name string, column_name string, bad_value string, repaired_value string, rows long")
+    mended = key_repair.with_repaired_keys(spark.read.parquet(f"{scratch_dir}/lines"), "raw_order_items", repairs)
+    order, product = "ORD2025030100000001", "PROD00007"
+    assert Counter(map(tuple, mended.collect())) == Counter(
+        [(order, product, 1), (order, product, 2), (order, None, 3), (None, product, 4), (order, "prod 8", 5), (order, product, 1)])
+    assert mended._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 2
+
+
+def test_order_ids_hold_a_real_date(spark):
+    """Made-up ids on both sides of each month's end."""
+    days = [f"{y}{m:02}{d:02}" for y in ("2023", "2024", "1900", "2000", "0001") for m in range(14) for d in (0, 1, 28, 29, 30, 31, 32)]
+
+    def real(text):
+        try:
+            return bool(dt.date(int(text[:4]), int(text[4:6]), int(text[6:])))
+        except ValueError:
+            return False
+
+    ids = spark.createDataFrame([(f"ORD{d}1", d) for d in days], "id string, day string")
+    assert {r["day"] for r in ids.where(quality.order_id_ok(F.col("id"))).collect()} == {d for d in days if real(d)}
+
+
 def test_outlook_intervals_hold_the_true_total(spark):
     """Made-up series with a known trend, a week, a year and noise, forecast from their first three years."""
     days, known = np.arange(1126), 1096
