@@ -30,7 +30,7 @@ REGULARISATION = 0.5  # lower values fit single purchases and rank products by c
 ID_PARTS = 1024
 CUSTOMERS_AT_ONCE = 1024
 PRODUCTS_AT_ONCE = 512
-PURCHASES_PER_BLOCK = 2_000_000
+PURCHASES_PER_BLOCK = 5_000_000  # more blocks would exchange more copies of vectors
 SCHEMA = "customer_id string, rank int, product_id string, score double"
 
 

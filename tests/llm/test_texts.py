@@ -29,6 +29,23 @@ def mixed_texts(n: int) -> list[tuple[int, str | None]]:
     return list(enumerate(ODD + ["".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(n)]))
 
 
+def test_ascii_texts_split_like_others():
+    """Made-up texts of every ASCII character, with many spaces and shortened words."""
+    rng, signs = random.Random(8), [*map(chr, range(128)), *" \t\n" * 15, "'s", "'ll", " 's", "'re"]
+    for _ in range(3000):
+        text = "".join(rng.choices(signs, k=30))
+        assert bpe.ASCII_WORDS.findall(text) == bpe.WORDS.findall(text)
+
+
+def test_short_and_long_words_have_the_ids_of_the_tokenizer():
+    """Made-up words around the length from which all tokens in a word are searched for at once."""
+    rng, coder, whole = random.Random(9), bpe.byte_pairs(path("byte_bpe_50k.json")), Tokenizer.from_file(path("byte_bpe_50k.json"))
+    for n in range(1, 2 * bpe.SHORT_WORD):
+        for letters in ("etaoinsr", "abc\u00e9\u4e2d", "a"):
+            word = "".join(rng.choices(letters, k=n))
+            assert coder.encode(word).tolist() == whole.encode(word, add_special_tokens=False).ids
+
+
 def test_byte_pairs_equal_the_tokenizer(spark):
     rows, whole = mixed_texts(400), Tokenizer.from_file(path("byte_bpe_50k.json"))
     encoded = bpe.encode_documents(spark.createDataFrame(rows, SCHEMA), path("byte_bpe_50k.json"))
