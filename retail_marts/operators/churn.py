@@ -67,10 +67,11 @@ def churn_labels(current: DataFrame, customer_versions: DataFrame, cutoff, horiz
 
 
 def fit_churn_model(training: DataFrame, reg_param: float = 0.01):
+    """The assembler of the feature vector and the model that reads it."""
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                             standardization=True, maxIter=50)
-    return lr.fit(assembler.transform(training))
+    return assembler, lr.fit(assembler.transform(training))
 
 
 def churn_probability(current: DataFrame, customer_versions: DataFrame, as_of,
@@ -85,7 +86,7 @@ def churn_probability(current: DataFrame, customer_versions: DataFrame, as_of,
     if training.isEmpty():
         return features.where("false").select("customer_id", F.lit(0.0).alias("churn_probability"),
                                               "recency_days", "orders", "spend")
-    model = fit_churn_model(training)
+    _, model = fit_churn_model(training)
     logit = sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)),
                 F.lit(float(model.intercept)))
     return features.select("customer_id", (1 / (1 + F.exp(-logit))).alias("churn_probability"),
